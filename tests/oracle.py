@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -37,10 +38,18 @@ def _normalise(df: pd.DataFrame, places: int) -> pd.DataFrame:
         elif pd.api.types.is_datetime64_any_dtype(s):
             out[c] = pd.Series([None if pd.isna(v) else pd.Timestamp(v).isoformat() for v in s], dtype=object)
         else:
-            out[c] = pd.Series([None if v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v)) else str(v) for v in s], dtype=object)
+            out[c] = pd.Series([_text(v) for v in s], dtype=object)
     return out
 
 
+def _text(v):
+    if v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
+        return None
+    if isinstance(v, (datetime.date, pd.Timestamp)):
+        return pd.Timestamp(v).isoformat()
+    return str(v)
+
+
 def _rows(df: pd.DataFrame) -> list[tuple]:
     rows = [tuple(r) for r in df.itertuples(index=False, name=None)]
     return sorted(rows, key=lambda r: tuple((v is None, str(v)) for v in r))
