@@ -28,13 +28,16 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     group: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group and probability: ``group..., prob, quantile, n``.
 
-    NULL values are ignored; a group without values does not appear.
+    NULL values are ignored; a group without values does not appear. With
+    ``weight``, each row stands for that many copies of its value.
     """
     probs = [float(p) for p in probs]
-    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    w = F.count(F.lit(1)) if weight is None else F.sum(F.col(weight).cast("long"))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(w.alias("_c")).where(F.col("_c") > 0)
     order = [F.col(g).asc_nulls_first() for g in group] + [F.col(value).asc()]
     cum = running_totals(counts, order, {"_cum": "_c"}, group=group)
     if group:

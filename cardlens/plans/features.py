@@ -70,8 +70,16 @@ def _with_codes(stats: DataFrame, key: str, out: str) -> DataFrame:
     return global_positions(stats, [F.col(key).asc()], out=out)
 
 
-def build_features(processed: DataFrame) -> DataFrame:
-    """Featured rows from processed rows (amount still money text or already a number)."""
+def build_features(
+    processed: DataFrame,
+    client_stats: DataFrame | None = None,
+    merchant_stats: DataFrame | None = None,
+) -> DataFrame:
+    """Featured rows from processed rows (amount still money text or already a number).
+
+    Per-client and per-merchant statistics are computed from the rows unless
+    they are passed in (for example kept current by a streaming job).
+    """
     require_columns(processed, REQUIRED_INPUT)
     df = processed
     if dict(df.dtypes)["amount"] == "string":
@@ -84,8 +92,10 @@ def build_features(processed: DataFrame) -> DataFrame:
             "month": calendar.month_of_year("transaction_date"),
         }
     )
-    clients = _with_codes(client_spending_stats(df), "client_id_x", "client_id_encoded")
-    merchants = _with_codes(merchant_spending_stats(df), "merchant_id", "merchant_id_encoded")
+    clients = client_stats if client_stats is not None else client_spending_stats(df)
+    merchants = merchant_stats if merchant_stats is not None else merchant_spending_stats(df)
+    clients = _with_codes(clients, "client_id_x", "client_id_encoded")
+    merchants = _with_codes(merchants, "merchant_id", "merchant_id_encoded")
     df = attach(df, clients, "client_id_x")
     df = attach(df, merchants, "merchant_id")
     df = zscore(df)
@@ -236,3 +246,6 @@ SELECT f.* REPLACE (CASE WHEN s.sd <> 0 THEN (f.amount - s.mu) / s.sd END AS amo
            AS holiday_indicator
 FROM f CROSS JOIN s
 """
+
+# The seven-row rolling client mean of the model rows.
+ROLLING_CLIENT_MEAN_SQL = f"SELECT id_x, client_id_x, transaction_date, weekly_avg FROM ({MODEL_FEATURES_SQL})"
