@@ -21,18 +21,21 @@ def spending_stats(
     prefix: str = "",
     suffix: str = "_spending",
     count_name: str = "transaction_count",
+    extra: tuple = (),
 ) -> DataFrame:
     """One row per ``key``: mean, min, max of non-NULL ``value`` and the row count.
 
     Column names follow ``avg{prefix}{suffix}``, e.g. ``avg_spending`` or
     ``avg_merchant_spending``. A key whose values are all NULL gets NULL
-    statistics but still counts its rows.
+    statistics but still counts its rows. ``extra`` adds further aggregate
+    columns to the same pass.
     """
     return df.groupBy(key).agg(
         F.avg(value).alias(f"avg{prefix}{suffix}"),
         F.min(value).alias(f"min{prefix}{suffix}"),
         F.max(value).alias(f"max{prefix}{suffix}"),
         F.count(F.lit(1)).alias(count_name),
+        *extra,
     )
 
 

@@ -19,7 +19,7 @@ from cardlens.functions import calendar
 from cardlens.functions.money import is_money, parse_money
 from cardlens.operators.cleaning import drop_missing, require_columns
 from cardlens.operators.encoding import code_dictionary
-from cardlens.operators.entity_stats import attach, client_spending_stats, merchant_spending_stats
+from cardlens.operators.entity_stats import attach, client_spending_stats, merchant_spending_stats, spending_stats
 from cardlens.operators.ranking import global_positions
 from cardlens.operators.windows import group_count, rolling_mean
 from cardlens.plans.clean import PROCESSED_AMOUNTS_SQL, PROCESSED_PAYMENTS_SQL, clean, cleaned_amounts
@@ -92,10 +92,21 @@ def build_features(
             "month": calendar.month_of_year("transaction_date"),
         }
     )
-    clients = client_stats if client_stats is not None else client_spending_stats(df)
-    merchants = merchant_stats if merchant_stats is not None else merchant_spending_stats(df)
-    clients = _with_codes(clients, "client_id_x", "client_id_encoded")
-    merchants = _with_codes(merchants, "merchant_id", "merchant_id_encoded")
+    # The joins run client first, then merchant: client statistics count rows
+    # without a merchant, merchant statistics only rows that have a client, and
+    # codes rank only keys that remain after both joins (NULL keys never do).
+    has_client = F.col("client_id_x").isNotNull()
+    if client_stats is None:
+        with_merchant = F.count("merchant_id").alias("_with_merchant")
+        client_stats = (
+            spending_stats(df.where(has_client), "client_id_x", extra=(with_merchant,))
+            .where(F.col("_with_merchant") > 0)
+            .drop("_with_merchant")
+        )
+    if merchant_stats is None:
+        merchant_stats = merchant_spending_stats(df.where(has_client & F.col("merchant_id").isNotNull()))
+    clients = _with_codes(client_stats.where(F.col("client_id_x").isNotNull()), "client_id_x", "client_id_encoded")
+    merchants = _with_codes(merchant_stats.where(F.col("merchant_id").isNotNull()), "merchant_id", "merchant_id_encoded")
     df = attach(df, clients, "client_id_x")
     df = attach(df, merchants, "merchant_id")
     df = zscore(df)
@@ -110,7 +121,8 @@ def build_model_features(featured: DataFrame) -> DataFrame:
     kept = zscore(kept)
     start = kept.select(F.min("transaction_date")).scalar()
     kept = kept.withColumn("days_since_start", calendar.whole_days_between(start, F.col("transaction_date")))
-    kept = rolling_mean(kept, "client_id_x", "amount", ROLLING_ORDER, n=7, out="weekly_avg")
+    order = [c for c in ROLLING_ORDER if c in kept.columns]
+    kept = rolling_mean(kept, "client_id_x", "amount", order, n=7, out="weekly_avg")
     kept = group_count(kept, "client_id_x", "transaction_date", "transaction_frequency")
     kept = kept.withColumns(
         {
