@@ -49,8 +49,14 @@ FEATURE_COLUMNS = [
 
 MODEL_COLUMNS = ["days_since_start", "weekly_avg", "transaction_frequency", "is_weekend", "holiday_indicator"]
 
-# Ordering of a client's rows for the seven-row rolling mean.
-ROLLING_ORDER = ("transaction_date", "id_x", "timestamp", "amount")
+# Ordering of a client's rows for the seven-row rolling mean: purchase time,
+# id, posting time and amount, then the remaining columns so that rows tied on
+# those four but otherwise different still have one fixed order.
+ROLLING_ORDER = (
+    "transaction_date", "id_x", "timestamp", "amount",
+    "card_id", "use_chip", "merchant_id", "merchant_city", "merchant_state", "zip", "mcc", "errors",
+    "id_y", "client_id_y", "card_brand", "card_type", "credit_limit", "acct_open_date",
+)
 
 
 def zscore(df: DataFrame, column: str = "amount", out: str = "amount_normalized") -> DataFrame:
@@ -250,7 +256,7 @@ WITH f AS (SELECT * FROM ({FEATURED_SQL}) WHERE COLUMNS(*) IS NOT NULL),
 s AS (SELECT avg(amount) AS mu, stddev_samp(amount) AS sd, min(transaction_date) AS t0 FROM f)
 SELECT f.* REPLACE (CASE WHEN s.sd <> 0 THEN (f.amount - s.mu) / s.sd END AS amount_normalized),
        CAST(floor(epoch(f.transaction_date - s.t0) / 86400) AS BIGINT) AS days_since_start,
-       avg(f.amount) OVER (PARTITION BY f.client_id_x ORDER BY f.transaction_date, f.id_x, f.timestamp, f.amount
+       avg(f.amount) OVER (PARTITION BY f.client_id_x ORDER BY {", ".join(f"f.{c}" for c in ROLLING_ORDER)}
                            ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS weekly_avg,
        count(f.transaction_date) OVER (PARTITION BY f.client_id_x) AS transaction_frequency,
        isodow(f.transaction_date) >= 6 AS is_weekend,

@@ -205,7 +205,7 @@ def rolling_client_mean_job(spark: SparkSession, source: str, work: str, max_fil
 
     def batch(df: DataFrame, epoch: int) -> None:
         rows = df.where(F.col("amount").isNotNull() & F.col("date").isNotNull() & F.col("timestamp").isNotNull())
-        rows = rows.select("client_id_x", F.col("date").alias("transaction_date"), "id_x", "timestamp", "amount")
+        rows = rows.withColumnRenamed("date", "transaction_date")
         rows_store.write(rows.select(*cols), epoch)
         touched = rows.select("client_id_x").distinct()
         history = rows_store.read(spark).where(F.col("epoch") <= epoch).drop("epoch")
