@@ -5,11 +5,11 @@ rows are range-partitioned on the ordering keys (Spark samples the keys, so
 partitions are balanced even when a leading key repeats, provided the key list
 ends in a unique tie-breaker), sorted within each partition, and numbered with
 ``monotonically_increasing_id``, whose upper bits are the partition index and
-lower bits the position inside it. The numbered rows are checkpointed to the
-shared checkpoint folder, which fixes the numbering (re-execution after a lost
-executor cannot renumber) and cuts the lineage. Per-partition counts or sums
-are then turned into offsets; the broadcast offset tables have at most one row
-per partition.
+lower bits the position inside it. The numbered rows are written once as a
+table in the shared checkpoint folder, which fixes the numbering
+(re-execution after a lost executor cannot renumber) and cuts the lineage.
+Per-partition counts or sums are then turned into offsets; the broadcast
+offset tables have at most one row per partition.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlens.session import shared_dir
+from cardlens.session import stored_copy
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -31,13 +31,12 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def _numbered(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
-    shared_dir(df.sparkSession)
     ranged = (
         df.repartitionByRange(_partitions(df, partitions), *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    numbered = ranged.checkpoint(eager=True)
+    numbered = stored_copy(ranged, "numbered")
     return numbered.withColumns(
         {
             "_part": F.shiftright("_mid", 33),

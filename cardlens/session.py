@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "cardlens", **conf: str) -> SparkSession:
@@ -54,3 +54,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/cardlens/{job}/{uuid.uuid4().hex}"
+
+
+def stored_copy(df: DataFrame, kind: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table below the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, in a single pass over the
+    data, and the copy survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/cardlens/{kind}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
