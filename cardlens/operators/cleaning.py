@@ -71,7 +71,7 @@ def drop_missing(df: DataFrame, subset: Sequence[str] | None = None) -> DataFram
     return df.dropna(how="any", subset=list(subset) if subset else None)
 
 
-def with_parsed_amount(df: DataFrame, column: str = "amount", out: str | None = None) -> DataFrame:
+def parse_currency(df: DataFrame, column: str = "amount", out: str | None = None) -> DataFrame:
     """Replace (or add as ``out``) the money text column by its parsed double."""
     return df.withColumn(out or column, parse_money(column))
 
@@ -81,6 +81,15 @@ def invalid_amount_rows(df: DataFrame, column: str = "amount") -> DataFrame:
     return df.filter(F.coalesce(~is_money(column), F.lit(True)))
 
 
+def invalid_amounts(df: DataFrame, column: str = "amount", id_col: str = "id_x", n: int | None = None) -> DataFrame:
+    """Id, raw text and parsed value (NULL) of rows whose amount does not parse.
+
+    With ``n``, only the first ``n`` by id, as a short report; otherwise all of them.
+    """
+    bad = invalid_amount_rows(df, column).select(id_col, F.col(column).alias(f"{column}_text"), parse_money(column).alias(column))
+    return bad.orderBy(id_col).limit(n) if n else bad
+
+
 def select_by_type(df: DataFrame, kind: str) -> DataFrame:
     """Project the numeric or the text columns.
 

@@ -50,3 +50,13 @@ def merchant_spending_stats(df: DataFrame, key: str = "merchant_id", value: str
 def attach(df: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
     """Inner-join per-key columns onto the rows; rows with a NULL key drop out."""
     return df.join(per_key, key, "inner")
+
+
+def client_transaction_count(df: DataFrame, key: str = "client_id_x", id_col: str = "id_x") -> DataFrame:
+    """Attach ``transaction_count``: the client's non-NULL ids, repeats included."""
+    return attach(df, df.groupBy(key).agg(F.count(id_col).alias("transaction_count")), key)
+
+
+def merchant_transaction_count(df: DataFrame, key: str = "merchant_id", id_col: str = "id_x") -> DataFrame:
+    """Attach ``merchant_transaction_count``: the merchant's non-NULL ids."""
+    return attach(df, df.groupBy(key).agg(F.count(id_col).alias("merchant_transaction_count")), key)

@@ -3,8 +3,8 @@
 ``exact_quantiles`` is exact at any size: values are first counted per distinct
 value (a map-side combine, so repeated values cost nothing further), the counts
 are accumulated in value order with :func:`running_totals`, and the two order
-statistics around each requested rank are looked up with a broadcast join to
-the small table of targets. No group's values are ever held by one task.
+statistics around each requested rank are picked by a grouped aggregate over
+the running counts. No group's values are ever held by one task.
 
 ``approx_quantiles`` uses Spark's ``percentile_approx`` sketch; each result is a
 value present in the input whose rank is within ``n / accuracy`` of the target.

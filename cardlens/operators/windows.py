@@ -68,3 +68,8 @@ def group_count(df: DataFrame, key: str, counted: str, out: str) -> DataFrame:
     """Attach the number of non-NULL ``counted`` values of each ``key``."""
     counts = df.groupBy(key).agg(F.count(counted).alias(out))
     return df.join(counts, key, "inner")
+
+
+def transaction_frequency(df: DataFrame, key: str = "client_id_x", ts: str = "transaction_date", out: str = "transaction_frequency") -> DataFrame:
+    """Attach each client's number of non-NULL ``ts`` values (an aggregate joined back)."""
+    return group_count(df, key, ts, out)

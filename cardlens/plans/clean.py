@@ -21,6 +21,11 @@ def clean(raw: DataFrame) -> DataFrame:
     return raw.transform(parse_timestamps).transform(fill_missing)
 
 
+def clean_pipeline(raw: DataFrame) -> DataFrame:
+    """Parse times, zero-fill and order by posting time (the stored processed table)."""
+    return clean(raw).transform(sort_by_time)
+
+
 def cleaned_amounts(raw: DataFrame) -> DataFrame:
     """Cleaned rows with ``amount`` parsed to a double (NULL where invalid)."""
     return clean(raw).withColumn("amount", parse_money("amount"))
@@ -33,7 +38,7 @@ def write_processed(raw: DataFrame, out_path: str) -> None:
     folder only when every task has finished, so a rerun after a stop leaves one
     complete copy.
     """
-    clean(raw).transform(sort_by_time).write.mode("overwrite").parquet(out_path)
+    clean_pipeline(raw).write.mode("overwrite").parquet(out_path)
 
 
 def read_processed(spark: SparkSession, path: str) -> DataFrame:
@@ -66,7 +71,7 @@ def invalid_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, out, schemas.RAW_PAYMENTS)
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests to check the jobs.
+# What each job returns, stated as DuckDB SQL over the raw tables; the tests compare the jobs with it.
 
 # Money text to a double under the money rule, as a SQL expression of ``amount``.
 MONEY_VALUE_SQL = (

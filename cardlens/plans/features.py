@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cardlens.functions import calendar
 from cardlens.functions.money import is_money, parse_money
 from cardlens.operators.cleaning import drop_missing, require_columns
+from cardlens.operators.derived import zscore
 from cardlens.operators.encoding import code_dictionary
 from cardlens.operators.entity_stats import attach, client_spending_stats, merchant_spending_stats, spending_stats
 from cardlens.operators.ranking import global_positions
@@ -59,18 +60,6 @@ ROLLING_ORDER = (
 )
 
 
-def zscore(df: DataFrame, column: str = "amount", out: str = "amount_normalized") -> DataFrame:
-    """``(x - mean) / sample deviation`` over the table's non-NULL values.
-
-    Mean and deviation are scalar subqueries: Spark computes the one-row
-    aggregate once and feeds the value to every task. A deviation of 0 or an
-    undefined one gives NULL.
-    """
-    mean = df.select(F.avg(column)).scalar()
-    std = df.select(F.stddev_samp(column)).scalar()
-    return df.withColumn(out, F.try_divide(F.col(column) - mean, F.when(std != 0, std)))
-
-
 def _with_codes(stats: DataFrame, key: str, out: str) -> DataFrame:
     """Add the 0-based rank of ``key`` among the (unique) keys of ``stats``."""
     return global_positions(stats, [F.col(key).asc()], out=out)
@@ -139,6 +128,11 @@ def build_model_features(featured: DataFrame) -> DataFrame:
     return kept.select(*featured.columns, *MODEL_COLUMNS)
 
 
+def feature_pipeline(processed: DataFrame) -> DataFrame:
+    """The featured table from processed rows (see :func:`build_features`)."""
+    return build_features(processed)
+
+
 def featured_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Featured rows computed lazily from the raw table."""
     return build_features(clean(read_payments(spark, data_dir)))
@@ -206,7 +200,7 @@ def read_featured(spark: SparkSession, path: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests to check the jobs.
+# What each job returns, stated as DuckDB SQL over the raw tables; the tests compare the jobs with it.
 
 CLIENT_SPENDING_STATS_SQL = f"""
 SELECT client_id_x, avg(amount) AS avg_spending, min(amount) AS min_spending,

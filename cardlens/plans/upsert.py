@@ -75,5 +75,5 @@ def upsert_client_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_stats(store, spark)
 
 
-# Reference SQL (DuckDB): after all batches the table equals the client statistics.
+# As DuckDB SQL: after all batches the table equals the client statistics.
 UPSERT_CLIENT_STATS_SQL = CLIENT_SPENDING_STATS_SQL

@@ -172,3 +172,28 @@ def test_auto_histogram_counts_sum(spark):
     assert sum(r["count"] for r in got if r["column_name"] == "x") == 400
     const = [r for r in got if r["column_name"] == "c"]
     assert len(const) == 1 and (const[0]["lower"], const[0]["upper"], const[0]["count"]) == (1.5, 2.5, 3)
+
+
+def test_derived_operators(spark):
+    from cardlens.operators.derived import calendar_features, days_since_start, encode_category, holiday_flag, weekend_flag
+
+    df = spark.createDataFrame(
+        [(1, "2023-12-23 23:00:00", 30), (2, "2023-12-25 09:00:00", 10), (3, "2023-12-31 23:30:00", None)],
+        "id_x long, transaction_date string, client_id_x long",
+    ).withColumn("transaction_date", F.col("transaction_date").cast("timestamp_ntz"))
+    out = {
+        r["id_x"]: r
+        for r in encode_category(days_since_start(holiday_flag(weekend_flag(calendar_features(df)))), "client_id_x").collect()
+    }
+    assert (out[1]["day_of_week"], out[1]["hour_of_day"], out[1]["month"], out[1]["is_weekend"]) == (5, 23, 12, True)
+    assert (out[2]["holiday_indicator"], out[3]["holiday_indicator"], out[1]["holiday_indicator"]) == (1, 1, 0)
+    assert (out[1]["days_since_start"], out[2]["days_since_start"], out[3]["days_since_start"]) == (0, 1, 8)
+    assert (out[2]["client_id_x_encoded"], out[1]["client_id_x_encoded"], out[3]["client_id_x_encoded"]) == (0, 1, -1)
+
+
+def test_invalid_amounts_report(spark):
+    from cardlens.operators.cleaning import invalid_amounts
+
+    df = spark.createDataFrame([(3, "oops"), (1, "$1.00"), (2, None), (4, "$12.3O")], "id_x long, amount string")
+    assert [r["id_x"] for r in invalid_amounts(df).orderBy("id_x").collect()] == [2, 3, 4]
+    assert [r["amount_text"] for r in invalid_amounts(df, n=2).collect()] == [None, "oops"]
