@@ -24,7 +24,7 @@ from cardlens.operators.entity_stats import attach, client_spending_stats, merch
 from cardlens.operators.ranking import global_positions
 from cardlens.operators.windows import group_count, rolling_mean
 from cardlens.plans.clean import PROCESSED_AMOUNTS_SQL, PROCESSED_PAYMENTS_SQL, clean, cleaned_amounts
-from cardlens.session import run_dir
+from cardlens.session import run_dir, stored_copy
 from cardlens.sources.tables import read_fraud_labels, read_parquet, read_payments
 
 log = logging.getLogger(__name__)
@@ -159,7 +159,8 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_model_features(featured_rows(spark, data_dir))
+    """Model-ready rows; the featured rows are stored once because several passes read them."""
+    return build_model_features(stored_copy(featured_rows(spark, data_dir), "featured-rows"))
 
 
 def client_stats(spark: SparkSession, data_dir: str) -> DataFrame:
