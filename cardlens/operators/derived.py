@@ -36,10 +36,28 @@ def days_since_start(df: DataFrame, ts: str = "transaction_date", out: str = "da
     return df.withColumn(out, calendar.whole_days_between(start, F.col(ts)))
 
 
+# Decimal type in which the table moments are summed: exact, so the result does
+# not depend on the order in which partial sums are merged.
+MOMENT_TYPE = "decimal(30,10)"
+
+
+def table_moments(df: DataFrame, column: str):
+    """Mean and sample deviation of ``column`` as scalar subqueries, reproducible bit for bit.
+
+    Values are summed as decimals (exact and order-free): first the mean, then
+    the squared deviations from it. The deviation is NULL below two values.
+    """
+    x = F.col(column).cast(MOMENT_TYPE)
+    mean = df.select(F.avg(x)).scalar()
+    n = df.select(F.count(column)).scalar()
+    squares = df.select(F.sum((x - mean) * (x - mean))).scalar()
+    std = F.when(n >= 2, F.sqrt(squares.cast("double") / (n - 1)))
+    return mean.cast("double"), std
+
+
 def zscore(df: DataFrame, column: str = "amount", out: str = "amount_normalized") -> DataFrame:
     """``(x - mean) / sample deviation`` over the table; NULL when the deviation is 0 or undefined."""
-    mean = df.select(F.avg(column)).scalar()
-    std = df.select(F.stddev_samp(column)).scalar()
+    mean, std = table_moments(df, column)
     return df.withColumn(out, F.try_divide(F.col(column) - mean, F.when(std != 0, std)))
 
 
