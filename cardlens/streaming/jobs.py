@@ -16,7 +16,7 @@ checkpoint. The ``(spark, data_dir)`` functions stream a stored table.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens import schemas
@@ -191,34 +191,67 @@ def amount_anomalies_job(spark: SparkSession, source: str, work: str, max_files:
     return result.select(*schemas.PROCESSED_PAYMENTS.fieldNames())
 
 
+def _context_rows(before: DataFrame, key, lookback: int = 6) -> DataFrame:
+    """The last ``lookback`` rows before each client's cut, found in a widening time range.
+
+    Only rows within ``days`` of the cut are ranked, so a busy client's old
+    history is never read into one task; the range grows only for clients that
+    have older rows but too few recent ones.
+    """
+    cut_date = F.col("_cut.transaction_date")
+    days = 1
+    while True:
+        since = F.timestamp_add("DAY", F.lit(-days), cut_date)
+        recent = before.where(F.col("transaction_date") >= since)
+        rank = F.row_number().over(Window.partitionBy("client_id_x").orderBy(key.desc()))
+        context = recent.withColumn("_r", rank).where(F.col("_r") <= lookback).drop("_r")
+        found = context.groupBy("client_id_x").agg(F.count(F.lit(1)).alias("_got"))
+        older = before.where(F.col("transaction_date") < since).select("client_id_x").distinct()
+        short = older.join(found, "client_id_x", "left").where(F.coalesce(F.col("_got"), F.lit(0)) < lookback)
+        if short.isEmpty():
+            return context
+        days *= 8
+
+
 def rolling_client_mean_job(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     """Seven-row rolling client mean of model rows, revised when late records arrive.
 
     Per micro-batch the complete rows (amount, purchase and posting time
-    present) are stored; for every client that received rows, the rolling mean
-    of all its stored rows is recomputed and stored under the batch's epoch.
-    The result holds each client's newest recomputation.
+    present) are stored. For each client that received rows, the batch's cut
+    is the smallest ordering key among its new rows: only the client's rows at
+    or after the cut can change, so only they are recomputed, with the six
+    rows before the cut as context. A stored value stays valid until a later
+    batch's cut falls at or before its key, so a batch costs in proportion to
+    the rows after its earliest late row, not to the client's whole history.
     """
     rows_store = EpochStore(f"{work}/rows")
+    cuts_store = EpochStore(f"{work}/cuts")
     results = EpochStore(f"{work}/weekly_avg")
     cols = ["client_id_x", *ROLLING_ORDER]
+    key = F.struct(*[F.col(c) for c in ROLLING_ORDER])
 
     def batch(df: DataFrame, epoch: int) -> None:
         rows = df.where(F.col("amount").isNotNull() & F.col("date").isNotNull() & F.col("timestamp").isNotNull())
-        rows = rows.withColumnRenamed("date", "transaction_date")
-        rows_store.write(rows.select(*cols), epoch)
-        touched = rows.select("client_id_x").distinct()
-        history = rows_store.read(spark).where(F.col("epoch") <= epoch).drop("epoch")
-        history = history.join(touched, "client_id_x", "left_semi")
-        means = rolling_mean(history, "client_id_x", "amount", ROLLING_ORDER, n=7, out="weekly_avg")
-        results.write(means.select("id_x", "client_id_x", "transaction_date", "weekly_avg"), epoch)
+        rows = rows.withColumnRenamed("date", "transaction_date").select(*cols)
+        rows_store.write(rows, epoch)
+        cuts_store.write(rows.groupBy("client_id_x").agg(F.min(key).alias("_cut")), epoch)
+        cuts = cuts_store.read(spark).where(F.col("epoch") == epoch).drop("epoch")
+        history = rows_store.read(spark).where(F.col("epoch") <= epoch).drop("epoch").join(cuts, "client_id_x")
+        after = history.where(key >= F.col("_cut"))
+        context = _context_rows(history.where(key < F.col("_cut")), key)
+        segment = after.withColumn("_new", F.lit(True)).unionByName(context.withColumn("_new", F.lit(False)))
+        means = rolling_mean(segment, "client_id_x", "amount", ROLLING_ORDER, n=7, out="weekly_avg")
+        results.write(means.where("_new").select(*cols, "weekly_avg"), epoch)
 
     run_available(_parsed(spark, source, max_files), f"{work}/checkpoint", batch)
     stored = results.read(spark)
     if stored is None:
         return spark.createDataFrame([], "id_x long, client_id_x long, transaction_date timestamp_ntz, weekly_avg double")
-    newest = stored.groupBy("client_id_x").agg(F.max("epoch").alias("epoch"))
-    return stored.join(newest, ["client_id_x", "epoch"]).select("id_x", "client_id_x", "transaction_date", "weekly_avg")
+    # A value is superseded by any later batch of its client whose cut is at or before its key.
+    later = Window.partitionBy("client_id_x").orderBy(F.col("epoch").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    cuts = cuts_store.read(spark).withColumn("_later", F.min("_cut").over(later)).select("client_id_x", "epoch", "_later")
+    valid = stored.join(cuts, ["client_id_x", "epoch"]).where(F.col("_later").isNull() | (key < F.col("_later")))
+    return valid.select("id_x", "client_id_x", "transaction_date", "weekly_avg")
 
 
 def feature_table_job(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
