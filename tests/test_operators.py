@@ -18,6 +18,7 @@ def values(spark, xs, name="x", kind="double"):
 
 
 def test_money_rule(spark):
+    # Made-up money texts, some deliberately corrupted, for the test.
     texts = ["$1,234.50", "$-77.00", "-$5", "(12.00)", "12d", "", "$12.3O", "N/A", "USD 45.00", "--", None, "+7", ".5"]
     df = spark.createDataFrame([(t,) for t in texts], "amount string")
     got = [r[0] for r in df.select(parse_money("amount")).collect()]
