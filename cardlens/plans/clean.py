@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardlens.functions.money import parse_money
 from cardlens.operators.cleaning import fill_missing, invalid_amount_rows, parse_timestamps, sort_by_time
 from cardlens.session import run_dir
+from cardlens.sources.csv import write_mode
 from cardlens.sources.tables import read_parquet, read_payments
 from cardlens import schemas
 
@@ -31,14 +32,14 @@ def cleaned_amounts(raw: DataFrame) -> DataFrame:
     return clean(raw).withColumn("amount", parse_money("amount"))
 
 
-def write_processed(raw: DataFrame, out_path: str) -> None:
+def write_processed(raw: DataFrame, out_path: str, replace: bool = False) -> None:
     """Clean ``raw`` and store it at ``out_path`` in posting-time order.
 
-    The write replaces any earlier output; the commit protocol publishes the
-    folder only when every task has finished, so a rerun after a stop leaves one
-    complete copy.
+    With ``replace=True`` the write replaces earlier output at ``out_path``; the
+    commit protocol publishes the files only when every task has finished, so
+    a rerun after a stop leaves one complete copy.
     """
-    clean_pipeline(raw).write.mode("overwrite").parquet(out_path)
+    clean_pipeline(raw).write.mode(write_mode(replace)).parquet(out_path)
 
 
 def read_processed(spark: SparkSession, path: str) -> DataFrame:
@@ -58,9 +59,9 @@ def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.select("id_x", "amount", parse_money("amount").alias("amount_value"))
 
 
-def write_invalid_amounts(raw: DataFrame, out_path: str) -> int:
+def write_invalid_amounts(raw: DataFrame, out_path: str, replace: bool = False) -> int:
     """Store the quarantined rows (invalid or missing amount) and return their count."""
-    invalid_amount_rows(raw).write.mode("overwrite").parquet(out_path)
+    invalid_amount_rows(raw).write.mode(write_mode(replace)).parquet(out_path)
     return raw.sparkSession.read.parquet(out_path).count()
 
 

@@ -25,6 +25,7 @@ from cardlens.operators.ranking import global_positions
 from cardlens.operators.windows import group_count, rolling_mean
 from cardlens.plans.clean import PROCESSED_AMOUNTS_SQL, PROCESSED_PAYMENTS_SQL, clean, cleaned_amounts
 from cardlens.session import run_dir, stored_copy
+from cardlens.sources.csv import write_mode
 from cardlens.sources.tables import read_fraud_labels, read_parquet, read_payments
 
 log = logging.getLogger(__name__)
@@ -138,8 +139,8 @@ def featured_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_features(clean(read_payments(spark, data_dir)))
 
 
-def write_features(processed: DataFrame, out_path: str) -> int:
-    """Build and store the featured table, replacing earlier output.
+def write_features(processed: DataFrame, out_path: str, replace: bool = False) -> int:
+    """Build and store the featured table (``replace=True`` replaces earlier output).
 
     Returns the number of rows whose amount did not parse, which is also logged.
     """
@@ -147,7 +148,7 @@ def write_features(processed: DataFrame, out_path: str) -> int:
     bad = processed.where(~F.coalesce(is_money("amount"), F.lit(False))).count()
     if bad:
         log.warning("%d rows have an amount that is not money text; their amount is NULL", bad)
-    build_features(processed).write.mode("overwrite").parquet(out_path)
+    build_features(processed).write.mode(write_mode(replace)).parquet(out_path)
     return bad
 
 
@@ -173,11 +174,10 @@ def merchant_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return merchant_spending_stats(cleaned_amounts(read_payments(spark, data_dir)))
 
 
-def write_code_dictionary(processed: DataFrame, out_path: str) -> DataFrame:
+def write_code_dictionary(processed: DataFrame, out_path: str, replace: bool = False) -> DataFrame:
     """Store the client and merchant code dictionary and return it as stored."""
-    code_dictionary(processed, {"client": "client_id_x", "merchant": "merchant_id"}).write.mode(
-        "overwrite"
-    ).parquet(out_path)
+    codes = code_dictionary(processed, {"client": "client_id_x", "merchant": "merchant_id"})
+    codes.write.mode(write_mode(replace)).parquet(out_path)
     return processed.sparkSession.read.parquet(out_path)
 
 

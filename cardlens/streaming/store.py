@@ -1,10 +1,10 @@
 """A stored table kept current by micro-batches.
 
 Each micro-batch writes its rows into its own ``epoch=<batch id>`` folder,
-replacing that folder if the batch runs again after a stop, so a retried batch
-is never counted twice. Readers either take every epoch (append-only data),
-the newest version of each key (updated aggregates), or the newest epoch as
-a whole (tables rewritten in full).
+replacing that folder (which only this store ever writes) if the batch runs
+again after a stop, so a retried batch is never counted twice. Readers take
+every epoch (append-only data), the newest version of each key (updated
+aggregates), or the newest epoch as a whole (tables rewritten in full).
 """
 
 from __future__ import annotations
