@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from cardlens.operators import spending
 from cardlens.plans.clean import cleaned_amounts
-from cardlens.operators.entity_stats import client_spending_stats
+from cardlens.operators.cleaning import invalid_amount_rows
+from cardlens.operators.entity_stats import client_spending_stats, merchant_spending_stats
+from cardlens.operators.profile import missing_counts
 from cardlens.sources.tables import read_payments
 from cardlens.streaming import jobs
 
@@ -37,7 +39,19 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-@pytest.mark.parametrize("name", ["client_spending_job", "top_clients_job", "daily_volume_job", "amount_anomalies_job", "rolling_client_mean_job"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "client_spending_job",
+        "merchant_spending_job",
+        "top_clients_job",
+        "daily_volume_job",
+        "missing_counts_job",
+        "invalid_amounts_job",
+        "amount_anomalies_job",
+        "rolling_client_mean_job",
+    ],
+)
 def test_job_equals_batch_after_restart(spark, landing, tmp_path, name):
     root, raw = landing
     source, work = str(tmp_path / "in"), str(tmp_path / "work")
@@ -49,6 +63,12 @@ def test_job_equals_batch_after_restart(spark, landing, tmp_path, name):
     rows = cleaned_amounts(raw)
     if name == "client_spending_job":
         want = client_spending_stats(rows)
+    elif name == "merchant_spending_job":
+        want = merchant_spending_stats(rows)
+    elif name == "missing_counts_job":
+        want = missing_counts(raw)
+    elif name == "invalid_amounts_job":
+        want = invalid_amount_rows(raw)
     elif name == "top_clients_job":
         want = spending.top_clients(rows)
     elif name == "daily_volume_job":
