@@ -272,12 +272,15 @@ def personal_data_report(spark, data_dir: str) -> DataFrame:
     found = personal_data(read_parquet(spark, table_path(data_dir, "documents")))
     strict = F.filter("spans", lambda span: span["certain"])
 
-    def listed(spans):
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return found.select(
         "doc_id",
-        *(F.size(F.filter(strict, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        *(counted(kind).alias(f"n_{kind}") for kind in KINDS),
         F.sha2(listed(strict), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
