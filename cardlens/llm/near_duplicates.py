@@ -234,8 +234,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75) ->
         .select("leader", "bucketed", "doc_id", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
     )
     family = ["leader", "bucketed", "one", "two"]
+    # Families grow with the documents, so their ids are never sent to every task.
     links = (
-        cells.join(documents, "doc_id")
+        cells.hint("merge").join(documents, "doc_id")
         .repartition(*family)
         .sortWithinPartitions(*family, "doc_id")
         .select(*family, "doc_id", "text")
