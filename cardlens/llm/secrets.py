@@ -65,7 +65,7 @@ def randomness(value: Column) -> Column:
     result = None
     for _, pattern, alphabet in reversed(ENCODINGS):
         size = len(alphabet)
-        symbols = F.transform(F.sequence(F.lit(1), F.length(value)), _symbol(value, alphabet))
+        symbols = F.transform(F.filter(F.split(value, ""), lambda c: c != ""), _symbol(alphabet))
         count = F.length(value).cast("double")
         parts = [F.size(F.filter(symbols, _between(size * k // 4, size * (k + 1) // 4))) for k in range(4)]
         shares = [(size * (k + 1) // 4 - size * k // 4) / size for k in range(4)]
@@ -83,8 +83,8 @@ def randomness(value: Column) -> Column:
     return result
 
 
-def _symbol(value: Column, alphabet: str):
-    return lambda at: F.instr(F.lit(alphabet), F.substring(value, at, F.lit(1))) - 1
+def _symbol(alphabet: str):
+    return lambda sign: F.instr(F.lit(alphabet), sign) - 1
 
 
 def _between(low: int, high: int):
