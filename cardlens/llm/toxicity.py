@@ -160,11 +160,19 @@ def fit_curve(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of a logistic curve from passage scores to probabilities, lightly held to zero."""
     inputs = np.column_stack((values, np.ones(len(values))))
     weights = np.zeros(2)
+
+    def loss(tried: np.ndarray) -> float:
+        return np.logaddexp(0, inputs @ tried).sum() - labels @ (inputs @ tried) + 0.005 * tried @ tried
+
     for _ in range(50):
         guess = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
         slope = inputs.T @ (guess - labels) + 0.01 * weights
         bend = (inputs * (guess * (1 - guess))[:, None]).T @ inputs + 0.01 * np.eye(2)
-        weights = weights - np.linalg.solve(bend, slope)
+        step = np.linalg.solve(bend, slope)
+        # A full step can overshoot when the classes are almost apart.
+        while loss(weights - step) > loss(weights) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        weights = weights - step
     return float(weights[0]), float(weights[1])
 
 
