@@ -123,6 +123,8 @@ def learn_evidence(labelled: DataFrame) -> Evidence:
     def word_share(c: str) -> np.ndarray:
         return np.maximum(frequent[c] - discount, 0) / size[c] + share[c] * common
 
+    # Words no more frequent than the discount have the shared estimate alone.
+    rare = tuple(share[c] * discount / (size["t"] + size["o"]) for c in ("t", "o"))
     known = dict(zip(frequent["word"], zip(word_share("t"), word_share("o"), strict=True), strict=True))
     contexts = (
         pairs.groupBy("before")
@@ -137,7 +139,7 @@ def learn_evidence(labelled: DataFrame) -> Evidence:
     ratios = []
     for before, word, t, o in often.itertuples(index=False):
         likely = [
-            max(n - discount, 0) / total[c][before] + fallback[c][before] * known.get(word, (share["t"] * 1e-9, share["o"] * 1e-9))[k]
+            max(n - discount, 0) / total[c][before] + fallback[c][before] * known.get(word, rare)[k]
             for k, (c, n) in enumerate((("t", t), ("o", o)))
         ]
         ratios.append(np.log(likely[0] / likely[1]))
@@ -147,12 +149,15 @@ def learn_evidence(labelled: DataFrame) -> Evidence:
         order = np.argsort(keys)
         return keys[order], np.asarray(values, float)[order]
 
+    # A pair may say no more than the most telling word: copies of one text can make a pair of common words look telling.
+    word_ratio = np.log(word_share("t") / word_share("o"))
+    bound = float(np.abs(word_ratio).max()) if len(frequent) else 0.0
     hashed = pair_hashes(often["before"].to_numpy(np.int64).view(np.uint64), often["word"].to_numpy(np.int64).view(np.uint64))
     return Evidence(
-        *table(frequent["word"].to_numpy(), np.log(word_share("t") / word_share("o"))),
+        *table(frequent["word"].to_numpy(), word_ratio),
         float(np.log(share["t"] / share["o"])),
         *table(contexts.index.to_numpy(), np.log([fallback["t"][b] / fallback["o"][b] for b in contexts.index])),
-        *table(hashed.view(np.int64), np.array(ratios)),
+        *table(hashed.view(np.int64), np.clip(np.array(ratios, float), -bound, bound)),
     )
 
 
