@@ -26,7 +26,7 @@ from cardlens.sources.tables import read_parquet, table_path
 SAMPLE_PER_CLASS = 2_000
 #: Contexts taken from every expression and given to the shared counts: so many at least, and this share of the texts.
 #: Near-copies of a text bring a few contexts of their own, which must not count as evidence.
-LEAST_DISCOUNT, DISCOUNT_SHARE = 4, 0.015
+LEAST_DISCOUNT, DISCOUNT_SHARE = 4, 0.012
 #: Words of a passage.
 PASSAGE = 2
 #: Score from which a document counts as toxic.
