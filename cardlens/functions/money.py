@@ -38,6 +38,7 @@ def parse_money(c: str | Column) -> Column:
 
 
 def coerce_numeric(c: str | Column) -> Column:
-    """Text to a double, NULL where the text is not a plain decimal number."""
+    """Text to a double, NULL where the text is not a plain decimal number; numbers keep their value."""
     text = F.trim(_col(c).cast("string"))
-    return F.when(text.rlike(MONEY_NUMBER), text.try_cast("double"))
+    is_text = F.typeof(_col(c)) == "string"
+    return F.when(~is_text | text.rlike(MONEY_NUMBER), text.try_cast("double"))

@@ -32,10 +32,6 @@ from cardlens.sources.tables import read_parquet
 from cardlens.streaming.source import event_time, payment_stream, run_available, table_stream_source
 from cardlens.streaming.store import EpochStore
 
-# Purchase days stay open for late records this long; records are posted at
-# most 45 days after purchase.
-LATENESS = "46 days"
-
 
 def _cleaned(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
     return clean(payment_stream(spark, source, max_files))
@@ -115,11 +111,10 @@ def top_clients_job(spark: SparkSession, source: str, work: str, max_files: int
 
 
 def daily_volume_job(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
-    """Running volume and row count per purchase day; days stay open for 46 days of lateness."""
+    """Running volume and row count per purchase day; days stay open for good, as there is one row of state per day."""
     rows = _parsed(spark, source, max_files).where(F.col("date").isNotNull()).withColumn("_event", event_time("date"))
     per_day = (
-        rows.withWatermark("_event", LATENESS)
-        .groupBy(F.window("_event", "1 day").alias("_w"))
+        rows.groupBy(F.window("_event", "1 day").alias("_w"))
         .agg(F.min(F.to_date("date")).alias("day"), F.sum("amount").alias("_sum"), F.count(F.lit(1)).alias("n_rows"))
         .drop("_w")
     )
