@@ -123,9 +123,9 @@ def learn_evidence(labelled: DataFrame) -> Evidence:
     def word_share(c: str) -> np.ndarray:
         return np.maximum(frequent[c] - discount, 0) / size[c] + share[c] * common
 
-    # Words no more frequent than the discount have the shared estimate alone.
-    rare = tuple(share[c] * discount / (size["t"] + size["o"]) for c in ("t", "o"))
-    known = dict(zip(frequent["word"], zip(word_share("t"), word_share("o"), strict=True), strict=True))
+    # How much likelier than the shared estimate each class makes a word; those no more frequent than the discount differ alike.
+    rare = (share["t"], share["o"])
+    known = dict(zip(frequent["word"], zip(word_share("t") / common, word_share("o") / common, strict=True), strict=True))
     contexts = (
         pairs.groupBy("before")
         .agg(F.sum("t").alias("t"), F.sum("o").alias("o"), F.sum(F.least("t", d)).alias("t_free"), F.sum(F.least("o", d)).alias("o_free"))
@@ -138,8 +138,11 @@ def learn_evidence(labelled: DataFrame) -> Evidence:
     often = pairs.where(F.greatest("t", "o") > d).toPandas()
     ratios = []
     for before, word, t, o in often.itertuples(index=False):
+        # The shared count of the pair itself takes up the discount. Falling back to its words instead would make every
+        # pair just above the discount in one class and just below it in the other look telling.
+        shared = (t + o) / (total["t"][before] + total["o"][before])
         likely = [
-            max(n - discount, 0) / total[c][before] + fallback[c][before] * known.get(word, rare)[k]
+            max(n - discount, 0) / total[c][before] + fallback[c][before] * shared * known.get(word, rare)[k]
             for k, (c, n) in enumerate((("t", t), ("o", o)))
         ]
         ratios.append(np.log(likely[0] / likely[1]))
