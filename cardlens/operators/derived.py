@@ -36,23 +36,28 @@ def days_since_start(df: DataFrame, ts: str = "transaction_date", out: str = "da
     return df.withColumn(out, calendar.whole_days_between(start, F.col(ts)))
 
 
-# Decimal type in which the table moments are summed: exact, so the result does
-# not depend on the order in which partial sums are merged.
-MOMENT_TYPE = "decimal(30,10)"
+# Decimal type in which shares of the value range are summed: exact, so the result
+# does not depend on the order in which partial sums are merged.
+SHARE_TYPE = "decimal(28,18)"
 
 
 def table_moments(df: DataFrame, column: str):
     """Mean and sample deviation of ``column`` as scalar subqueries, reproducible bit for bit.
 
-    Values are summed as decimals (exact and order-free): first the mean, then
-    the squared deviations from it. The deviation is NULL below two values.
+    Values enter the sums as shares of the column's range, between 0 and 1, so
+    amounts of any size keep their precision. The deviation is NULL below two values.
     """
-    x = F.col(column).cast(MOMENT_TYPE)
-    mean = df.select(F.avg(x)).scalar()
+    x = F.col(column).cast("double")
+    low = df.select(F.min(x)).scalar()
+    width = df.select(F.max(x) - F.min(x)).scalar()
     n = df.select(F.count(column)).scalar()
-    squares = df.select(F.sum((x - mean) * (x - mean))).scalar()
-    std = F.when(n >= 2, F.sqrt(squares.cast("double") / (n - 1)))
-    return mean.cast("double"), std
+
+    def total(share):
+        return F.coalesce(df.select(F.sum(share.try_cast(SHARE_TYPE)).cast("double")).scalar(), F.lit(0.0))
+
+    mean = low + width * F.try_divide(total(F.try_divide(x - low, width)), n)
+    squares = total(F.pow(F.try_divide(x - mean, width), F.lit(2.0)))
+    return mean, F.when(n >= 2, width * F.sqrt(F.try_divide(squares, n - 1)))
 
 
 def zscore(df: DataFrame, column: str = "amount", out: str = "amount_normalized") -> DataFrame:

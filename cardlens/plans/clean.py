@@ -7,6 +7,8 @@ and corrections are kept; deduplication is not part of this step.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.functions.money import parse_money
@@ -16,6 +18,8 @@ from cardlens.sources.csv import write_mode
 from cardlens.sources.tables import read_parquet, read_payments
 from cardlens import schemas
 
+log = logging.getLogger(__name__)
+
 
 def clean(raw: DataFrame) -> DataFrame:
     """Parse times and zero-fill, without ordering (for further lazy composition)."""
@@ -50,7 +54,8 @@ def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job on ``data_dir`` and return the stored processed table."""
     out = run_dir(spark, "clean_payments") + "/processed"
     write_processed(read_payments(spark, data_dir), out)
-    return read_processed(spark, out)
+    # Files are dealt to tasks by size, so the stored order has to be asked for again.
+    return read_processed(spark, out).transform(sort_by_time)
 
 
 def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +65,11 @@ def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_invalid_amounts(raw: DataFrame, out_path: str, replace: bool = False) -> int:
-    """Store the quarantined rows (invalid or missing amount) and return their count."""
+    """Store the quarantined rows (invalid or missing amount); return and log their count."""
     invalid_amount_rows(raw).write.mode(write_mode(replace)).parquet(out_path)
-    return raw.sparkSession.read.parquet(out_path).count()
+    count = raw.sparkSession.read.parquet(out_path).count()
+    log.info("%d rows have a missing or invalid amount", count)
+    return count
 
 
 def invalid_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,9 @@
 """Batch upserts of client statistics.
 
-The stored table keeps, per client, the exact running sum and count of valued
+The stored table keeps, per batch and client, the exact sum and count of valued
 amounts (so the mean stays exact), the minimum, the maximum and the row count.
-Each batch is aggregated on its own (a partial aggregate), combined with the
-stored version by client key, and written as the version of that batch id; a
-batch run again after a stop recomputes from the versions before it and
-replaces its own version, so it is never counted twice.
+Batches may arrive in any order: each has a version of its own, which a repeated
+batch replaces, and readers combine them by client key.
 """
 
 from __future__ import annotations
@@ -33,32 +31,23 @@ def batch_state(rows: DataFrame, key: str = KEY) -> DataFrame:
     )
 
 
-def merge_states(a: DataFrame, b: DataFrame, key: str = KEY) -> DataFrame:
-    """Combine two state tables key by key (new keys inserted, existing ones updated)."""
-    return a.unionByName(b).groupBy(key).agg(
-        F.sum("amount_sum").alias("amount_sum"),
-        F.sum("amount_count").alias("amount_count"),
-        F.min("min_spending").alias("min_spending"),
-        F.max("max_spending").alias("max_spending"),
-        F.sum("transaction_count").alias("transaction_count"),
-    )
-
-
 def upsert_batch(store: EpochStore, rows: DataFrame, batch_id: int, key: str = KEY) -> None:
-    """Merge one batch of processed rows into the stored state as version ``batch_id``."""
-    spark = rows.sparkSession
-    fresh = batch_state(rows, key)
-    earlier = store.newest_epoch(spark, before=batch_id)
-    merged = fresh if earlier is None else merge_states(earlier, fresh, key)
-    store.write(merged, batch_id)
+    """Store the state of one batch of processed rows; the same batch id replaces its earlier state."""
+    store.write(batch_state(rows, key), batch_id)
 
 
 def stored_stats(store: EpochStore, spark: SparkSession, key: str = KEY) -> DataFrame | None:
-    state = store.newest_epoch(spark)
-    if state is None:
+    """Statistics per client over all stored batches, whatever order they came in."""
+    states = store.read(spark)
+    if states is None:
         return None
-    avg = F.try_divide(F.col("amount_sum"), F.when(F.col("amount_count") > 0, F.col("amount_count")))
-    return state.select(key, avg.alias("avg_spending"), "min_spending", "max_spending", "transaction_count")
+    count = F.sum("amount_count")
+    return states.groupBy(key).agg(
+        F.try_divide(F.sum("amount_sum"), F.when(count > 0, count)).alias("avg_spending"),
+        F.min("min_spending").alias("min_spending"),
+        F.max("max_spending").alias("max_spending"),
+        F.sum("transaction_count").alias("transaction_count"),
+    )
 
 
 def upsert_client_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,15 @@ aggregates), or the newest epoch as a whole (tables rewritten in full).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_EPOCH = re.compile(r"/epoch=([0-9]+)/[^/]*$")
+
 
 class EpochStore:
     def __init__(self, path: str):
@@ -24,25 +27,22 @@ class EpochStore:
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         out.write.mode("overwrite").parquet(f"{self.path}/epoch={int(epoch)}")
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+    def read(self, spark: SparkSession) -> DataFrame | None:
         """All stored epochs (with an ``epoch`` column), or None before the first write."""
         try:
-            df = spark.read.option("basePath", self.path).parquet(self.path)
+            return spark.read.option("basePath", self.path).parquet(self.path)
         except AnalysisException:
             return None
-        if before is not None:
-            df = df.where(F.col("epoch") < before)
-        return df
 
     def newest_epoch(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        """The rows of the newest epoch (optionally older than ``before``), without ``epoch``."""
-        df = self.read(spark, before)
-        if df is None:
-            return None
-        last = df.agg(F.max("epoch")).first()[0]
-        if last is None:
-            return None
-        return df.where(F.col("epoch") == last).drop("epoch")
+        """The rows of the newest epoch (optionally older than ``before``), without ``epoch``.
+
+        Epochs are told by their stored files, so one that was stored without rows counts too.
+        """
+        df = self.read(spark)
+        found = [] if df is None else [int(_EPOCH.search(name)[1]) for name in df.inputFiles()]
+        epochs = [epoch for epoch in found if before is None or epoch < before]
+        return spark.read.parquet(f"{self.path}/epoch={max(epochs)}") if epochs else None
 
     def latest_per_key(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame | None:
         """The newest stored version of every key, without ``epoch``."""

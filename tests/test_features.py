@@ -1,8 +1,11 @@
 """Hand-worked feature values on a small table with missing keys and bad money text."""
 
+import statistics
+
 import pytest
 from pyspark.sql import Row
 
+from cardlens.operators.derived import zscore
 from cardlens.plans.features import build_features, build_model_features
 
 # Eight made-up payments: a day boundary, a refund, a thousands comma, junk
@@ -88,3 +91,12 @@ def test_missing_required_column_is_named(raw):
 
 def test_row_type_is_plain(featured):
     assert isinstance(featured[1], Row)
+
+
+@pytest.mark.parametrize("values", [[0.0001, 0.0002, 0.0003], [1.2e23, 5.0, None, -7.0], [1e9, 1e9 + 1e-3, 1e9 + 2e-3], [4.0, 4.0], [4.0]])
+def test_zscore_of_amounts_of_any_size(spark, values):
+    got = [row[1] for row in zscore(spark.createDataFrame([(v,) for v in values], "amount double")).collect()]
+    known = [v for v in values if v is not None]
+    deviation = statistics.stdev(known) if len(known) > 1 else 0
+    want = [(v - statistics.mean(known)) / deviation if v is not None and deviation else None for v in values]
+    assert got == [w if w is None else pytest.approx(w, rel=1e-6, abs=1e-6) for w in want]
