@@ -204,26 +204,39 @@ def personal_spans(text: str, potentials: Potentials) -> list[dict]:
     return spans
 
 
+def masked_text(text: str, spans: list[dict]) -> str:
+    """The text with the kind in angle brackets in place of every span; spans that overlap become one."""
+    parts, done = [], 0
+    for span in spans:
+        if span["start"] >= done:
+            parts += [text[done : span["start"]], "<", span["kind"], ">"]
+        done = max(done, span["end"])
+    return "".join((*parts, text[done:]))
+
+
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("certain", pa.bool_())]))
 
 
 def _find(batches: Iterator[pa.RecordBatch], potentials: Potentials) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans = [personal_spans(text.as_py() or "", potentials) for text in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, _SPANS)], ["row", "spans"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, _SPANS)], ["doc_id", "spans"])
 
 
-def _with_spans(documents: DataFrame, columns: list[str]) -> DataFrame:
-    """The named columns of every row, as the struct ``row``, and the ``spans`` of its text."""
-    ids = documents.select(F.col("doc_id").alias("doc_id")).where("doc_id is not null").distinct()
+def _mask(batches: Iterator[pa.RecordBatch], potentials: Potentials, place: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = (text.as_py() for text in batch.column(place))
+        masked = [text and masked_text(text, personal_spans(text, potentials)) for text in texts]
+        columns = batch.columns
+        columns[place] = pa.array(masked, batch.schema.field(place).type)
+        yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
+
+
+def _learn_potentials(documents: DataFrame) -> Potentials:
+    ids = documents.select("doc_id").where("doc_id is not null").distinct()
     chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.col("text").rlike("[0-9@]"))
-    potentials = count_potentials([row["text"] for row in sample.select("text").toLocalIterator()])
-    rows = documents.select(F.struct(*columns).alias("row"), "text")
-    return rows.mapInArrow(
-        partial(_find, potentials=potentials),
-        rows.select("row", F.lit(None).cast(SPANS_TYPE).alias("spans")).schema,
-    )
+    return count_potentials([row["text"] for row in sample.select("text").toLocalIterator()])
 
 
 def personal_data(documents: DataFrame) -> DataFrame:
@@ -234,7 +247,9 @@ def personal_data(documents: DataFrame) -> DataFrame:
     and kind. Null and empty texts have no spans; an empty table gives no rows. The potentials come from the 2,000
     documents whose hashed ids are smallest.
     """
-    return _with_spans(documents, ["doc_id"]).select("row.doc_id", "spans")
+    rows = documents.select("doc_id", "text")
+    find = partial(_find, potentials=_learn_potentials(rows))
+    return rows.mapInArrow(find, rows.select("doc_id", F.lit(None).cast(SPANS_TYPE).alias("spans")).schema)
 
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
@@ -242,29 +257,8 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
 
     Mentions that overlap become one. Null texts stay null.
     """
-    found = _with_spans(documents, documents.columns)
-    return found.select(
-        *(_masked(F.col("row.text"), F.col("spans")).alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns)
-    )
-
-
-def _masked(text: Column, spans: Column) -> Column:
-    begin = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("done"))
-
-    def between(start: Column, end: Column) -> Column:
-        return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
-
-    def step(state: Column, span: Column) -> Column:
-        more = F.concat(state["out"], between(state["done"], span["start"]), F.lit("<"), span["kind"], F.lit(">"))
-        return F.struct(
-            F.when(span["start"] >= state["done"], more).otherwise(state["out"]).alias("out"),
-            F.greatest(state["done"], span["end"]).alias("done"),
-        )
-
-    def finish(state: Column) -> Column:
-        return F.concat(state["out"], between(state["done"], F.length(text).cast("long")))
-
-    return F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, finish)).otherwise(text)
+    mask = partial(_mask, potentials=_learn_potentials(documents), place=documents.columns.index("text"))
+    return documents.mapInArrow(mask, documents.schema)
 
 
 def personal_data_report(spark, data_dir: str) -> DataFrame:
