@@ -164,18 +164,21 @@ def learn_evidence(labelled: DataFrame) -> Evidence:
     )
 
 
-def fit_curve(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic curve from passage scores to probabilities, lightly held to zero."""
+def fit_curve(values: np.ndarray, labels: np.ndarray, counts: np.ndarray | float = 1.0) -> tuple[float, float]:
+    """Slope and intercept of a logistic curve from passage scores to probabilities, lightly held to zero.
+
+    Each value stands for ``counts`` documents.
+    """
     inputs = np.column_stack((values, np.ones(len(values))))
     weights = np.zeros(2)
 
     def loss(tried: np.ndarray) -> float:
-        return np.logaddexp(0, inputs @ tried).sum() - labels @ (inputs @ tried) + 0.005 * tried @ tried
+        return (counts * (np.logaddexp(0, inputs @ tried) - labels * (inputs @ tried))).sum() + 0.005 * tried @ tried
 
     for _ in range(50):
         guess = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        slope = inputs.T @ (guess - labels) + 0.01 * weights
-        bend = (inputs * (guess * (1 - guess))[:, None]).T @ inputs + 0.01 * np.eye(2)
+        slope = inputs.T @ (counts * (guess - labels)) + 0.01 * weights
+        bend = (inputs * (counts * guess * (1 - guess))[:, None]).T @ inputs + 0.01 * np.eye(2)
         step = np.linalg.solve(bend, slope)
         # A full step can overshoot when the classes are almost apart.
         while loss(weights - step) > loss(weights) and np.abs(step).max() > 1e-9:
@@ -194,13 +197,17 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document between 0 and 1, higher the likelier it is toxic.
 
     ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); further columns are
-    ignored. At most 2,000 labelled documents of each class are learned from, those whose hashed ids come first. Null and
-    empty texts score as passages without evidence. If a class has no labelled document, all scores are equal.
+    ignored. At most 2,000 labelled documents of each class are learned from, those whose hashed ids come first; they stand
+    for all labelled documents of their class, so scores keep to the share of toxic documents at every size. Null and empty
+    texts score as passages without evidence. If a class has no labelled document, all scores are equal.
     Returns ``doc_id`` and ``score``, one row per document; an empty table gives no rows.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
-    labels = labels.where("doc_id is not null and toxic in (0, 1)").join(documents.select("doc_id"), "doc_id", "left_semi")
+    labels = stored_copy(
+        labels.where("doc_id is not null and toxic in (0, 1)").join(documents.select("doc_id"), "doc_id", "left_semi"), "labels"
+    )
+    known = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
     order = F.xxhash64("doc_id")
     chosen = [
         labels.where(F.col("toxic") == kind).orderBy(order, "doc_id").limit(SAMPLE_PER_CLASS) for kind in (0, 1)
@@ -211,7 +218,9 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     fitted = (
         sample.select(F.col("toxic").cast("long").alias("doc_id"), "text").mapInArrow(score, "doc_id long, passage double").toPandas()
     )
-    slope, intercept = fit_curve(fitted["passage"].to_numpy(), fitted["doc_id"].to_numpy(float))
+    toxic = fitted["doc_id"].to_numpy(float)
+    stands_for = [max(1.0, known.get(kind, 0) / SAMPLE_PER_CLASS) for kind in (0, 1)]
+    slope, intercept = fit_curve(fitted["passage"].to_numpy(), toxic, np.where(toxic == 1, stands_for[1], stands_for[0]))
     return documents.mapInArrow(score, "doc_id long, passage double").select(
         "doc_id", (1 / (1 + F.exp(-(F.col("passage") * slope + intercept)))).alias("score")
     )
