@@ -173,7 +173,7 @@ def label_mentions(nodes: list[Mention], potentials: Potentials) -> list[int]:
             own[number] = -30.0
             own[number, node.kind] = 0.0
     neighbours, repeated = _links(nodes)
-    pairs = np.array(neighbours + repeated)
+    pairs = np.array(neighbours + repeated, int).reshape(-1, 2)
     weights = np.concatenate(
         [np.repeat(m[None], len(e), axis=0) for m, e in ((potentials.neighbours, neighbours), (potentials.repeated, repeated))]
     )
@@ -196,7 +196,7 @@ def personal_spans(text: str, potentials: Potentials) -> list[dict]:
     certain = certain_spans(text)
     spans = [{"kind": KINDS[k], "start": s, "end": e, "certain": True} for s, e, k in certain]
     nodes = mentions(text, certain)
-    if len(nodes) > 1 and any(node.kind < 0 for node in nodes):
+    if any(node.kind < 0 for node in nodes):
         for node, label in zip(nodes, label_mentions(nodes, potentials), strict=True):
             if node.kind < 0 and label < len(KINDS):
                 spans.append({"kind": KINDS[label], "start": node.start, "end": node.end, "certain": False})
