@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 import os
 import struct
 from collections.abc import Callable, Iterator
@@ -21,6 +22,8 @@ END_OF_DOCUMENT = 1
 #: Sequences that are balanced against each other; the padding of a group is less than one sequence.
 GROUP_SEQUENCES = 256
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: Declares the tokens that stand for whole strings, such as ``<|endoftext|>``.
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 #: How the vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,13 +32,16 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 def text_encoder(tokenizer_dir: str) -> Callable[[str], bytes]:
     """A function from a text to its token ids as little-endian unsigned 32-bit integers.
 
-    Strings that look like special tokens are ordinary text.
+    Strings that the vocabulary declares as added tokens get the ids declared for them.
     """
     import tiktoken
 
     with open(os.path.join(tokenizer_dir, RANKS_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encode = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    with open(os.path.join(tokenizer_dir, TOKENIZER_FILE), encoding="utf-8") as declared:
+        added = {token["content"]: token["id"] for token in json.load(declared)["added_tokens"]}
+    encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    encode = partial(encoding.encode, allowed_special="all")
 
     def ids(text: str) -> bytes:
         found = encode(text)
