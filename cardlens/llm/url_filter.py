@@ -19,7 +19,7 @@ from cardlens.sources.tables import read_parquet, table_path
 
 #: Verdicts on hosts with all their subdomains, and the beginning of the path.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: Labelled addresses that the model learns from, at most.
+#: Labelled addresses that the model learns from, at most; half of them for each label.
 SAMPLE_ADDRESSES = 5_000
 #: Buckets of the hashed character runs.
 FEATURES = 1 << 14
@@ -53,15 +53,27 @@ def _with_features(addresses: DataFrame) -> DataFrame:
 def judge_addresses(addresses: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add ``blocked``, the probability that an address is to be blocked, to a table with ``host`` and ``path``.
 
-    ``labelled`` has ``host``, ``path`` and ``label`` (1 for blocked, 0 for allowed); of its rows at most 5,000 are used,
-    those whose hashed addresses come first. With labels of one kind only, or none, every address gets that label, or 0.
+    ``labelled`` has ``host``, ``path`` and ``label`` (1 for blocked, 0 for allowed). An address counts once, however many
+    rows it has, with the label that most of them have. At most 2,500 addresses of each label are used, those whose hashes
+    come first; they stand for all addresses of their label. With labels of one kind only, or none, every address gets that
+    label, or 0.
     """
-    order = F.xxhash64("host", "path")
-    sample = stored_copy(labelled.select("host", "path", F.col("label").cast("double")).orderBy(order, "host", "path").limit(SAMPLE_ADDRESSES), "addresses")
-    kinds = [row["label"] for row in sample.select("label").distinct().collect()]
-    if len(kinds) < 2:
-        return addresses.withColumn("blocked", F.lit(kinds[0] if kinds else 0.0))
-    model = LogisticRegression(maxIter=30, regParam=0.01, probabilityCol="chances").fit(_with_features(sample))
+    distinct = stored_copy(
+        labelled.where("label is not null").groupBy("host", "path").agg((F.avg("label") >= 0.5).cast("double").alias("label")), "addresses"
+    )
+    counts = {row["label"]: row["count"] for row in distinct.groupBy("label").count().collect()}
+    if len(counts) < 2:
+        return addresses.withColumn("blocked", F.lit(next(iter(counts), 0.0)))
+    share = SAMPLE_ADDRESSES // 2
+    allowed, blocked = (
+        distinct.where(F.col("label") == kind)
+        .orderBy(F.xxhash64("host", "path"), "host", "path")
+        .limit(share)
+        .withColumn("stands_for", F.lit(max(1.0, counts[kind] / share)))
+        for kind in (0.0, 1.0)
+    )
+    sample = stored_copy(allowed.union(blocked), "addresses")
+    model = LogisticRegression(maxIter=30, regParam=0.01, probabilityCol="chances", weightCol="stands_for").fit(_with_features(sample))
     judged = model.transform(_with_features(addresses))
     return judged.select(*addresses.columns, vector_to_array("chances")[1].alias("blocked"))
 

@@ -68,3 +68,14 @@ def test_model_generalises_to_unseen_addresses(spark):
     table = spark.createDataFrame(rows, "host string, path string, label int")
     judged = url_filter.judge_addresses(table.where("label is not null"), table.limit(300)).collect()
     assert sum((r.blocked >= 0.5) == bool(r.label) for r in judged) >= 0.95 * 600
+
+
+def test_repeated_addresses_do_not_crowd_out_others(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "SAMPLE_ADDRESSES", 200)
+    rng = np.random.default_rng(3)
+    rows = [(f"{'shop' if n % 2 else 'wiki'}{rng.integers(10**6)}.example", f"/{rng.integers(10**4)}", n % 2) for n in range(300)]
+    table = spark.createDataFrame(rows, "host string, path string, label int")
+    first = table.orderBy(F.xxhash64("host", "path")).limit(1)
+    copies = first.crossJoin(spark.range(1000)).drop("id")
+    judged = url_filter.judge_addresses(table, table.union(copies)).collect()
+    assert sum((r.blocked >= 0.5) == bool(r.label) for r in judged) >= 0.95 * 300
