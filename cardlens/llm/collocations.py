@@ -7,16 +7,20 @@ going over the texts again.
 
 from __future__ import annotations
 
-import string
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlens.llm.words import find_words, text_slices
 from cardlens.session import stored_copy
 from cardlens.sources.tables import read_parquet, table_path
 
-#: Characters that no phrase reaches across.
-BREAKS = r"[.,;:!?\x0A-\x0D]"
+#: Bytes that no phrase reaches across, and those of words.
+BREAK = np.isin(np.arange(256), [*b".,;:!?\n\v\f\r"])
+WORD = ~(BREAK | np.isin(np.arange(256), [*b" \t"]))
 #: Occurrences that a phrase must have.
 LEAST = 10
 #: A phrase is dropped if a longer one takes up at least this percentage of its occurrences.
@@ -27,13 +31,49 @@ REPORTED = 2_000
 _EXACT = "decimal(14,0)"
 
 
+def _distinct(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One place and the count of each distinct row of columns of whole numbers from 0, in sorted order."""
+    rows = columns[0].astype(np.int64)
+    for column in columns[1:]:
+        rows = np.unique(rows * (int(column.max(initial=0)) + 1) + column, return_inverse=True)[1]
+    _, first, counts = np.unique(rows, return_index=True, return_counts=True)
+    return first, counts
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, w1, w2, w3, f): every word with the two after it in its piece, equal windows of a slice of texts in one row.
+
+    Rows come sorted, so that those with the same beginning take little space when they are moved.
+    """
+    for batch in batches:
+        langs = batch.column(1).dictionary_encode()
+        for begin, text, offsets in text_slices(batch.column(0)):
+            words = find_words(text, offsets, WORD)
+            if not len(words.starts):
+                continue
+            lengths = np.concatenate(([0], np.cumsum(words.ends - words.starts)))
+            letters = words.text[WORD[words.text]]
+            encoded = pa.LargeStringArray.from_buffers(len(words.starts), pa.py_buffer(lengths), pa.py_buffer(letters)).dictionary_encode()
+            lang = np.repeat(langs.indices.to_numpy()[begin : begin + len(offsets) - 1], np.diff(words.first))
+            piece = np.cumsum(BREAK[words.text])[words.starts]
+            own = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
+            # Number 0 is padding; nothing follows it.
+            places = [encoded.indices.to_numpy().astype(np.int64) + 1]
+            for ahead in (1, 2):
+                follows = (piece[ahead:] == piece[:-ahead]) & (own[ahead:] == own[:-ahead])
+                places.append(np.concatenate((np.where(follows, places[0][ahead:], 0), np.zeros(min(ahead, len(own)), np.int64))))
+            first, counts = _distinct([lang, *places])
+            known = pa.concat_arrays([pa.array([None], pa.large_string()), encoded.dictionary])
+            columns = [known.take(pa.array(place[first])).cast(pa.string()) for place in places]
+            yield pa.RecordBatch.from_arrays(
+                [langs.dictionary.take(pa.array(lang[first])), *columns, pa.array(counts, pa.int64())], ["lang", "w1", "w2", "w3", "f"]
+            )
+
+
 def word_windows(documents: DataFrame) -> DataFrame:
-    """One row per word: ``lang``, the word ``w1`` and those after it in its piece, ``w2`` and ``w3`` (null at the end)."""
-    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    pieces = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(F.split(lower, BREAKS)).alias("piece"))
-    words = pieces.select("lang", F.array_remove(F.split("piece", r"[\x20\x09]+"), "").alias("words")).where(F.size("words") > 0)
-    after = [F.slice("words", F.lit(n), F.size("words")) for n in (2, 3)]
-    return words.select("lang", F.inline(F.arrays_zip("words", *after))).toDF("lang", "w1", "w2", "w3")
+    """Windows of ``lang``, a word ``w1`` and those after it in its piece, ``w2`` and ``w3`` (null at the end), ``f`` times each."""
+    texts = documents.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
+    return texts.mapInArrow(_windows, "lang string, w1 string, w2 string, w3 string, f long")
 
 
 def phrase_counts(windows: DataFrame, least: int) -> DataFrame:
@@ -41,7 +81,7 @@ def phrase_counts(windows: DataFrame, least: int) -> DataFrame:
 
     ``size`` is the number of words of ``phrase``, which joins them by spaces; it is 0 for the count of all words.
     """
-    longest = windows.groupBy("lang", "w1", "w2", "w3").agg(F.count(F.lit(1)).alias("f"))
+    longest = windows.groupBy("lang", "w1", "w2", "w3").agg(F.sum("f").alias("f"))
     # Rare windows matter only to the sums of their beginnings. Without the last word they are added up before they move.
     last = F.when(F.col("f") >= least, F.col("w3")).alias("w3")
     sums = longest.select("lang", "w1", "w2", last, "f").rollup("lang", "w1", "w2", "w3")
