@@ -8,19 +8,22 @@ going over the texts again.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlens.llm.words import find_words, text_slices
+from cardlens.llm.words import find_words, mix, text_slices, word_hashes
 from cardlens.session import stored_copy
 from cardlens.sources.tables import read_parquet, table_path
 
 #: Bytes that no phrase reaches across, and those of words.
 BREAK = np.isin(np.arange(256), [*b".,;:!?\n\v\f\r"])
 WORD = ~(BREAK | np.isin(np.arange(256), [*b" \t"]))
+BLANK, LINE_BREAK = pa.scalar(" ", pa.large_string()), pa.scalar("\n", pa.large_string())
 #: Occurrences that a phrase must have.
 LEAST = 10
 #: A phrase is dropped if a longer one takes up at least this percentage of its occurrences.
@@ -40,10 +43,11 @@ def _distinct(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return first, counts
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(lang, w1, w2, w3, f): every word with the two after it in its piece, equal windows of a slice of texts in one row.
+def _windows(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """(lang, bucket, windows, f): every word with the two after it in its piece, and how often each such window occurs.
 
-    Rows come sorted, so that those with the same beginning take little space when they are moved.
+    The windows of a slice of texts come as sorted lines, one block for each bucket of their first two words. They take a
+    third of the space of single rows when they are moved.
     """
     for batch in batches:
         langs = batch.column(1).dictionary_encode()
@@ -54,26 +58,47 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lengths = np.concatenate(([0], np.cumsum(words.ends - words.starts)))
             letters = words.text[WORD[words.text]]
             encoded = pa.LargeStringArray.from_buffers(len(words.starts), pa.py_buffer(lengths), pa.py_buffer(letters)).dictionary_encode()
-            lang = np.repeat(langs.indices.to_numpy()[begin : begin + len(offsets) - 1], np.diff(words.first))
-            piece = np.cumsum(BREAK[words.text])[words.starts]
             own = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
-            # Number 0 is padding; nothing follows it.
+            lang = langs.indices.to_numpy()[begin : begin + len(offsets) - 1][own]
+            piece = np.cumsum(BREAK[words.text])[words.starts]
+            # Number 0 is padding.
             places = [encoded.indices.to_numpy().astype(np.int64) + 1]
             for ahead in (1, 2):
                 follows = (piece[ahead:] == piece[:-ahead]) & (own[ahead:] == own[:-ahead])
                 places.append(np.concatenate((np.where(follows, places[0][ahead:], 0), np.zeros(min(ahead, len(own)), np.int64))))
-            first, counts = _distinct([lang, *places])
+            hashes = word_hashes(words)
+            second = np.where(places[1] > 0, np.append(hashes[1:], hashes[:1]), np.uint64(0))
+            bucket = (mix(hashes * np.uint64(3) + second) % np.uint64(buckets)).astype(np.int64)
+            first, counts = _distinct([lang, bucket, *places])
             known = pa.concat_arrays([pa.array([None], pa.large_string()), encoded.dictionary])
-            columns = [known.take(pa.array(place[first])).cast(pa.string()) for place in places]
+            lines = pc.binary_join_element_wise(*(known.take(pa.array(place[first])) for place in places), BLANK, null_handling="skip")
+            block = lang[first].astype(np.int64) * buckets + bucket[first]
+            starts = np.flatnonzero(np.diff(block, prepend=-1))
+            bounds = np.append(starts, len(block))
             yield pa.RecordBatch.from_arrays(
-                [langs.dictionary.take(pa.array(lang[first])), *columns, pa.array(counts, pa.int64())], ["lang", "w1", "w2", "w3", "f"]
+                [
+                    langs.dictionary.take(pa.array(lang[first][starts])),
+                    pa.array(bucket[first][starts], pa.int32()),
+                    pc.binary_join(pa.LargeListArray.from_arrays(pa.array(bounds, pa.int64()), lines), LINE_BREAK).cast(pa.string()),
+                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(counts, pa.int64())),
+                ],
+                ["lang", "bucket", "windows", "f"],
             )
 
 
-def word_windows(documents: DataFrame) -> DataFrame:
-    """Windows of ``lang``, a word ``w1`` and those after it in its piece, ``w2`` and ``w3`` (null at the end), ``f`` times each."""
-    texts = documents.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    return texts.mapInArrow(_windows, "lang string, w1 string, w2 string, w3 string, f long")
+def window_counts(documents: DataFrame) -> DataFrame:
+    """Occurrences ``f`` of each padded window: ``lang``, a word ``w1`` and those after it in its piece, ``w2`` and ``w3``.
+
+    Windows with the same first two words lie in the same partition and ``bucket``.
+    """
+    buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = documents.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).mapInArrow(
+        partial(_windows, buckets=buckets), "lang string, bucket int, windows string, f array<long>"
+    )
+    lines = F.inline(F.arrays_zip(F.split("windows", "\n").alias("window"), F.col("f")))
+    counts = blocks.repartition("lang", "bucket").select("lang", "bucket", lines).groupBy("lang", "bucket", "window").agg(F.sum("f").alias("f"))
+    words = F.split("window", " ")
+    return counts.select("lang", "bucket", *(F.get(words, F.lit(n)).alias(f"w{n + 1}") for n in range(3)), "f")
 
 
 def phrase_counts(windows: DataFrame, least: int) -> DataFrame:
@@ -81,11 +106,17 @@ def phrase_counts(windows: DataFrame, least: int) -> DataFrame:
 
     ``size`` is the number of words of ``phrase``, which joins them by spaces; it is 0 for the count of all words.
     """
-    longest = windows.groupBy("lang", "w1", "w2", "w3").agg(F.sum("f").alias("f"))
-    # Rare windows matter only to the sums of their beginnings. Without the last word they are added up before they move.
-    last = F.when(F.col("f") >= least, F.col("w3")).alias("w3")
-    sums = longest.select("lang", "w1", "w2", last, "f").rollup("lang", "w1", "w2", "w3")
-    sums = sums.agg(F.sum("f").alias("f"), F.grouping_id().alias("left_out"))
+    # A rare window, or one with a rare beginning, matters only to the sums of shorter phrases. Without its last words it is
+    # added up before it moves again.
+    pair = F.sum("f").over(Window.partitionBy("w1", "w2", "lang", "bucket"))
+    kept = windows.withColumn("pair", pair).select(
+        "lang",
+        "w1",
+        F.when(F.col("pair") >= least, F.col("w2")).alias("w2"),
+        F.when(F.col("f") >= least, F.col("w3")).alias("w3"),
+        "f",
+    )
+    sums = kept.rollup("lang", "w1", "w2", "w3").agg(F.sum("f").alias("f"), F.grouping_id().alias("left_out"))
     # The bits of left_out stand for the columns that a sum goes over. A null in another column is padding, and no phrase.
     size = F.when(F.col("left_out") == 7, 0)
     for words, left_out in ((1, 3), (2, 1), (3, 0)):
@@ -122,7 +153,7 @@ def collocations(documents: DataFrame, least: int = LEAST, reported: int = REPOR
     lowest-scoring cut counts. Phrases mostly found inside one longer phrase are left out. Returns ``lang``, ``rank`` (from 1),
     ``phrase``, ``a``, ``l``, ``r``, ``n`` (all words of the language) and ``score``. An empty table gives no rows.
     """
-    counts = stored_copy(phrase_counts(word_windows(documents), least), "phrases")
+    counts = stored_copy(phrase_counts(window_counts(documents), least), "phrases")
     phrases = counts.where("size >= 2").withColumnRenamed("f", "a")
     firsts, rests = (
         counts.where("size in (1, 2)").select("lang", F.col("phrase").alias(part), F.col("f").alias(name))
