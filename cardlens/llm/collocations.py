@@ -24,6 +24,8 @@ from cardlens.sources.tables import read_parquet, table_path
 BREAK = np.isin(np.arange(256), [*b".,;:!?\n\v\f\r"])
 WORD = ~(BREAK | np.isin(np.arange(256), [*b" \t"]))
 BLANK, LINE_BREAK = pa.scalar(" ", pa.large_string()), pa.scalar("\n", pa.large_string())
+#: Texts are counted in slices of about this many bytes; the counts take 40 times as much memory.
+SLICE_BYTES = 3 << 19
 #: Occurrences that a phrase must have.
 LEAST = 10
 #: A phrase is dropped if a longer one takes up at least this percentage of its occurrences.
@@ -51,7 +53,7 @@ def _windows(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Rec
     """
     for batch in batches:
         langs = batch.column(1).dictionary_encode()
-        for begin, text, offsets in text_slices(batch.column(0)):
+        for begin, text, offsets in text_slices(batch.column(0), SLICE_BYTES):
             words = find_words(text, offsets, WORD)
             if not len(words.starts):
                 continue
@@ -115,8 +117,8 @@ def phrase_counts(windows: DataFrame, least: int) -> DataFrame:
         F.when(F.col("pair") >= least, F.col("w2")).alias("w2"),
         F.when(F.col("f") >= least, F.col("w3")).alias("w3"),
         "f",
-    )
-    sums = kept.rollup("lang", "w1", "w2", "w3").agg(F.sum("f").alias("f"), F.grouping_id().alias("left_out"))
+    ).groupBy("lang", "w1", "w2", "w3")
+    sums = kept.agg(F.sum("f").alias("f")).rollup("lang", "w1", "w2", "w3").agg(F.sum("f").alias("f"), F.grouping_id().alias("left_out"))
     # The bits of left_out stand for the columns that a sum goes over. A null in another column is padding, and no phrase.
     size = F.when(F.col("left_out") == 7, 0)
     for words, left_out in ((1, 3), (2, 1), (3, 0)):

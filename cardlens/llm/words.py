@@ -46,8 +46,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (index of the first text, bytes, offsets) for runs of texts of about ``SLICE_BYTES`` together."""
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (index of the first text, bytes, offsets) for runs of texts of about ``size`` bytes together."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_string()).fill_null("")
@@ -58,7 +58,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     content = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     begin = 0
     while begin < len(column):
-        end = int(np.searchsorted(offsets, offsets[begin] + SLICE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[begin] + size, side="right")) - 1
         end = min(len(column), max(end, begin + 1))
         yield begin, content[offsets[begin] : offsets[end]], offsets[begin : end + 1] - offsets[begin]
         begin = end
