@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # Characters stripped from money text before it is read as a number.
 MONEY_NOISE = "[$,]"
-# What must remain: optional sign, digits, optional decimal point with digits.
-MONEY_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# What must remain: optional sign, digits, optional decimal point with digits. ``$`` would also match before a last line break.
+MONEY_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -15,6 +15,8 @@ from cardlens.functions.money import parse_money
 from cardlens.operators.cleaning import fill_missing, invalid_amount_rows, parse_timestamps, sort_by_time
 from cardlens.session import run_dir
 from cardlens.sources.csv import write_mode
+from cardlens.sources.labels import read_label_lookups
+from cardlens.sources.published import publish, published_path
 from cardlens.sources.tables import read_parquet, read_payments
 from cardlens import schemas
 
@@ -51,11 +53,15 @@ def read_processed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the cleaning job on ``data_dir`` and return the stored processed table."""
-    out = run_dir(spark, "clean_payments") + "/processed"
-    write_processed(read_payments(spark, data_dir), out)
+    """Run the cleaning job on ``data_dir`` and return the stored processed table, which replaces that of an earlier run."""
+    processed = publish(clean_pipeline(read_payments(spark, data_dir)), published_path(spark, "clean_payments", data_dir))
     # Files are dealt to tasks by size, so the stored order has to be asked for again.
-    return read_processed(spark, out).transform(sort_by_time)
+    return processed.transform(sort_by_time)
+
+
+def import_labels(spark: SparkSession, delivered: str, out_dir: str) -> DataFrame:
+    """Store the fraud labels delivered as JSON lookups below ``delivered`` at ``out_dir``, in place of earlier ones."""
+    return publish(read_label_lookups(spark, delivered), out_dir)
 
 
 def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from cardlens.operators.windows import group_count, rolling_mean
 from cardlens.plans.clean import PROCESSED_AMOUNTS_SQL, PROCESSED_PAYMENTS_SQL, clean, cleaned_amounts
 from cardlens.session import run_dir, stored_copy
 from cardlens.sources.csv import write_mode
+from cardlens.sources.published import publish, published_path
 from cardlens.sources.tables import read_fraud_labels, read_parquet, read_payments
 
 log = logging.getLogger(__name__)
@@ -139,24 +140,21 @@ def featured_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_features(clean(read_payments(spark, data_dir)))
 
 
-def write_features(processed: DataFrame, out_path: str, replace: bool = False) -> int:
-    """Build and store the featured table (``replace=True`` replaces earlier output).
+def write_features(processed: DataFrame, out_path: str) -> DataFrame:
+    """Build the featured table, store it at ``out_path`` in place of that of an earlier run, and return it as stored.
 
-    Returns the number of rows whose amount did not parse, which is also logged.
+    The number of rows whose amount does not parse is logged.
     """
     require_columns(processed, REQUIRED_INPUT)
     bad = processed.where(~F.coalesce(is_money("amount"), F.lit(False))).count()
     if bad:
         log.warning("%d rows have an amount that is not money text; their amount is NULL", bad)
-    build_features(processed).write.mode(write_mode(replace)).parquet(out_path)
-    return bad
+    return publish(build_features(processed), out_path)
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, store and return the featured table for the tables in ``data_dir``."""
-    out = run_dir(spark, "feature_table") + "/featured"
-    write_features(clean(read_payments(spark, data_dir)), out)
-    return spark.read.parquet(out)
+    return write_features(clean(read_payments(spark, data_dir)), published_path(spark, "feature_table", data_dir))
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
