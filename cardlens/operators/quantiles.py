@@ -1,10 +1,9 @@
 """Quantiles with linear interpolation between order statistics.
 
-``exact_quantiles`` is exact at any size: values are first counted per distinct
-value (a map-side combine, so repeated values cost nothing further), the counts
-are accumulated in value order with :func:`running_totals`, and the two order
-statistics around each requested rank are picked by a grouped aggregate over
-the running counts. No group's values are ever held by one task.
+``exact_quantiles`` is exact at any size. A sketch first brackets each requested
+rank. One further pass counts what lies below a bracket and keeps only the
+values inside it, about two in a thousand, whose counts are then accumulated in
+value order. All other values are neither sorted nor stored.
 
 ``approx_quantiles`` uses Spark's ``percentile_approx`` sketch; each result is a
 value present in the input whose rank is within ``n / accuracy`` of the target.
@@ -18,9 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.operators.ranking import running_totals
+from cardlens.session import stored_copy
 
 # Rank error of the approximate quantiles is at most n / APPROX_ACCURACY.
 APPROX_ACCURACY = 10000
+# Brackets reach this share of all ranks to either side of the requested one, ten times the rank error of their sketch.
+BRACKET = 10 / APPROX_ACCURACY
+# In smaller groups a bracket could miss a neighbouring value, so all values are accumulated there.
+BRACKETED_ROWS = 3 / BRACKET
+
+
+def _attach(rows: DataFrame, sizes: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add the columns of a table with one row per group."""
+    if group:
+        return rows.join(F.broadcast(sizes), list(group))
+    return rows.withColumns({c: sizes.select(c).scalar() for c in sizes.columns})
 
 
 def exact_quantiles(
@@ -33,40 +44,57 @@ def exact_quantiles(
     """One row per group and probability: ``group..., prob, quantile, n``.
 
     NULL values are ignored; a group without values does not appear. With
-    ``weight``, each row stands for that many copies of its value.
+    ``weight``, each row stands for that many copies of its value and all values
+    are accumulated. Brackets are broadcast, one row per group, so groups should
+    be few (columns, classes).
     """
     probs = [float(p) for p in probs]
-    w = F.count(F.lit(1)) if weight is None else F.sum(F.col(weight).cast("long"))
-    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(w.alias("_c")).where(F.col("_c") > 0)
-    order = [F.col(g).asc_nulls_first() for g in group] + [F.col(value).asc()]
-    cum = running_totals(counts, order, {"_cum": "_c"}, group=group)
-    if group:
-        sizes = counts.groupBy(*group).agg(F.sum("_c").alias("n"))
-        cum = cum.join(sizes, list(group))
+    v = F.col(value)
+    keep = [*group, value] if weight is None else [*group, value, weight]
+    rows = df.where(v.isNotNull()).select(*keep)
+    if weight is None:
+        copies = F.count(F.lit(1))
+        edges = [min(max(e, 0.0), 1.0) for p in probs for e in (p - BRACKET, p + BRACKET)]
+        sketch = [F.percentile_approx(v, edges, APPROX_ACCURACY).alias("_edges")]
     else:
-        cum = cum.withColumn("n", counts.agg(F.sum("_c")).scalar())
-    start = F.col("_cum") - F.col("_c")
-    picks = []
+        copies = F.sum(F.col(weight).cast("long"))
+        rows = rows.where(F.col(weight) > 0)
+        sketch = []
+    sizes = rows.groupBy(*group).agg(copies.alias("n"), *sketch).where(F.col("n") > 0)
+    if weight is None:
+        # The brackets are used twice, so their pass over the rows is kept.
+        sizes = stored_copy(sizes, "brackets")
+    # Per requested rank: NULL stands for every value below the bracket, values above it are dropped.
+    places = []
     for i, p in enumerate(probs):
-        h = (F.col("n") - 1) * F.lit(p)
-        for side, r in (("lo", F.floor(h)), ("hi", F.ceil(h))):
-            covered = (start <= r) & (r < F.col("_cum"))
-            picks.append(F.max(F.when(covered, F.col(value).cast("double"))).alias(f"_{side}{i}"))
-    agg = cum.groupBy(*group).agg(F.first("n").alias("n"), *picks)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(p).alias("prob"),
-                (
-                    F.col(f"_lo{i}")
-                    + ((F.col("n") - 1) * F.lit(p) - F.floor((F.col("n") - 1) * F.lit(p)))
-                    * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))
-                ).alias("quantile"),
-            )
-            for i, p in enumerate(probs)
-        ]
+        place = F.struct(F.lit(i).alias("_i"), v.alias("_v"))
+        if weight is None:
+            low, high = F.col("_edges")[2 * i], F.col("_edges")[2 * i + 1]
+            few = F.col("n") < BRACKETED_ROWS
+            inside = F.when(few | (v >= low), v) if p > BRACKET else v
+            place = F.struct(F.lit(i).alias("_i"), inside.alias("_v"))
+            if p + BRACKET < 1:
+                place = F.when(few | (v <= high), place)
+        places.append(place)
+    placed = rows
+    if weight is None:
+        placed = _attach(rows, sizes, group)
+    placed = placed.select(*keep, F.inline(F.array_compact(F.array(*places))))
+    counts = placed.groupBy(*group, "_i", "_v").agg(copies.alias("_c"))
+    order = [F.col(g).asc_nulls_first() for g in group] + [F.col("_i").asc(), F.col("_v").asc_nulls_first()]
+    cum = running_totals(counts, order, {"_cum": "_c"}, group=[*group, "_i"]).where(F.col("_v").isNotNull())
+    cum = _attach(cum, sizes.select(*group, "n"), group)
+    prob = F.array(*[F.lit(p) for p in probs])[F.col("_i")]
+    h = (F.col("n") - 1) * prob
+    start = F.col("_cum") - F.col("_c")
+
+    def at(rank):
+        return F.max(F.when((start <= rank) & (rank < F.col("_cum")), F.col("_v").cast("double")))
+
+    picked = cum.groupBy(*group, "_i", "n").agg(at(F.floor(h)).alias("_lo"), at(F.ceil(h)).alias("_hi"))
+    return picked.select(
+        *group, prob.alias("prob"), (F.col("_lo") + (h - F.floor(h)) * (F.col("_hi") - F.col("_lo"))).alias("quantile"), "n"
     )
-    return agg.select(*group, F.inline(rows), "n")
 
 
 def approx_quantiles(

@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +98,49 @@ def test_exact_quantiles_with_repeats_and_groups(spark):
     assert got[("b", 0.25)] == pytest.approx(25.75) and got[("b", 0.99)] == pytest.approx(99.01)
 
 
+def test_exact_quantiles_beyond_the_size_of_a_sketch(spark):
+    x = np.random.default_rng(4).lognormal(0, 3, 120_000)
+    x[:50_000] = np.round(x[:50_000])
+    probs = [0.0, 0.0005, 0.25, 0.5, 0.98, 0.9995, 1.0]
+    df = spark.createDataFrame(pd.DataFrame({"v": np.sort(x), "g": np.arange(len(x)) % 3 == 0})).repartition(7)
+    got = {r["prob"]: r["quantile"] for r in exact_quantiles(df, "v", probs).collect()}
+    assert [got[p] for p in probs] == pytest.approx(list(np.quantile(x, probs)), rel=1e-12)
+    x = np.sort(x)[::3]
+    got = {r["prob"]: (r["quantile"], r["n"]) for r in exact_quantiles(df, "v", probs, ["g"]).where("g").collect()}
+    assert [got[p][0] for p in probs] == pytest.approx(list(np.quantile(x, probs)), rel=1e-12)
+    assert got[0.5][1] == len(x)
+
+
+def test_correlations_of_many_columns_with_missing_values(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(50, 3, (400, 3)) @ rng.normal(0, 1, (3, 100)) + rng.normal(0, 1, (400, 100))
+    x[rng.random(x.shape) < 0.2] = np.nan
+    x[:, 7] = 3.0
+    x[1:, 8] = np.nan
+    table = pd.DataFrame(x, columns=[f"v{i}" for i in range(100)])
+    expected = table.corr()
+    df = spark.createDataFrame(table).repartition(5)
+    for r in profile.correlation_matrix(df).collect():
+        value = expected.loc[r["col_a"], r["col_b"]]
+        if "v7" in (r["col_a"], r["col_b"]) or np.isnan(value):
+            assert r["corr"] is None
+        else:
+            assert r["corr"] == pytest.approx(value, abs=1e-9)
+
+
+def test_density_equals_the_sum_over_all_values(spark):
+    rng = np.random.default_rng(6)
+    x = np.concatenate((rng.normal(0, 1, 3000), rng.exponential(20, 500), [400.0]))
+    h = x.std(ddof=1) * len(x) ** -0.2
+    points = density_curves(values(spark, x.tolist()), "x").collect()
+    exact = {
+        p["point"]: np.exp(-(((p["x"] - x) / h) ** 2) / 2).sum() / (len(x) * h * np.sqrt(2 * np.pi)) for p in points
+    }
+    assert len(exact) == 200
+    for p in points:
+        assert p["density"] == pytest.approx(exact[p["point"]], rel=1e-6, abs=1e-12)
+
+
 def test_approx_quantile_rank_error(spark):
     df = values(spark, range(10000))
     q = approx_quantiles(df, "x", [0.5]).first()["quantile"]
