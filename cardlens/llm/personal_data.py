@@ -4,14 +4,14 @@ Strict patterns find the certain mentions. A skip-chain conditional random field
 such as a number written once with and once without its country code: every mention is a node, neighbours in the text
 share a weak potential, and mentions with the same digits or the same mailbox name share a strong one however far
 apart they are. Loopy message passing carries a certain label to its repetitions, so a document is labelled alike
-throughout. The potentials are counted on a bounded sample of documents.
+throughout. The potentials are counted on all documents.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from cardlens.sources.tables import read_parquet, table_path
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents on which the potentials are counted, at most.
-SAMPLE_DOCUMENTS = 2_000
 MESSAGE_ROUNDS = 6
 SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, certain: boolean>>"
 
@@ -134,21 +132,32 @@ def _links(nodes: list[Mention]) -> tuple[list[tuple[int, int]], list[tuple[int,
     return [(n, n + 1) for n in range(len(nodes) - 1)], repeated
 
 
-def count_potentials(texts: list[str]) -> Potentials:
-    """Count the potentials on texts, with the strict matches as labels and all else as ordinary text."""
+def count_mentions(texts: Iterable[str]) -> Counter[tuple[str, str, int, int]]:
+    """How often mentions of a shape have a kind, neighbours have two kinds, and repeated mentions have two certain kinds.
+
+    The strict matches give the kinds; all else is ordinary text.
+    """
     labels = len(KINDS) + 1
-    shapes: dict[str, Counter] = defaultdict(Counter)
-    near, same = np.ones((labels, labels)), np.full((labels, labels), 0.5)
+    counts: Counter[tuple[str, str, int, int]] = Counter()
     for text in texts:
         nodes = mentions(text, certain_spans(text))
-        for node in nodes:
-            shapes[node.shape][node.kind % labels] += 1
+        kinds = [node.kind % labels for node in nodes]
+        counts.update(("shape", node.shape, kind, 0) for node, kind in zip(nodes, kinds, strict=True))
         neighbours, repeated = _links(nodes)
-        for one, two in neighbours:
-            near[nodes[one].kind, nodes[two].kind] += 1
-        for one, two in repeated:
-            if min(nodes[one].kind, nodes[two].kind) >= 0:
-                same[nodes[one].kind, nodes[two].kind] += 1
+        counts.update(("near", "", kinds[one], kinds[two]) for one, two in neighbours)
+        counts.update(("same", "", kinds[one], kinds[two]) for one, two in repeated if min(nodes[one].kind, nodes[two].kind) >= 0)
+    return counts
+
+
+def to_potentials(counts: Mapping[tuple[str, str, int, int], int]) -> Potentials:
+    labels = len(KINDS) + 1
+    shapes: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(labels))
+    near, same = np.ones((labels, labels)), np.full((labels, labels), 0.5)
+    for (what, shape, one, two), n in counts.items():
+        if what == "shape":
+            shapes[shape][one] += n
+        else:
+            (near if what == "near" else same)[one, two] += n
 
     def association(counts: np.ndarray) -> np.ndarray:
         counts = counts + counts.T
@@ -157,13 +166,15 @@ def count_potentials(texts: list[str]) -> Potentials:
     same += np.eye(labels) * 10
     total = np.ones(labels)
     total[-1] = 20.0
-    table = {}
-    for shape, counts in shapes.items():
-        row = total + np.array([counts[kind] for kind in range(labels)])
-        table[shape] = np.log(row / row.sum())
+    table = {shape: np.log((total + counted) / (total + counted).sum()) for shape, counted in shapes.items()}
     return Potentials(table, np.log(total / total.sum()), 0.1 * association(near), association(same))
 
 
+def count_potentials(texts: list[str]) -> Potentials:
+    """Count the potentials on texts, with the strict matches as labels and all else as ordinary text."""
+    return to_potentials(count_mentions(texts))
+
+
 def label_mentions(nodes: list[Mention], potentials: Potentials) -> list[int]:
     """Most likely label of every node after loopy message passing; certain nodes keep theirs."""
     labels = len(KINDS) + 1
@@ -232,11 +243,21 @@ def _mask(batches: Iterator[pa.RecordBatch], potentials: Potentials, place: int)
         yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
 
 
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = count_mentions(text.as_py() for text in batch.column(0))
+        columns = [*zip(*counts, strict=True)] if counts else [[]] * 4
+        kinds = (pa.string(), pa.string(), pa.int32(), pa.int32())
+        arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)]
+        yield pa.RecordBatch.from_arrays([*arrays, pa.array(counts.values(), pa.int64())], ["what", "shape", "one", "two", "n"])
+
+
 def _learn_potentials(documents: DataFrame) -> Potentials:
-    ids = documents.select("doc_id").where("doc_id is not null").distinct()
-    chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.col("text").rlike("[0-9@]"))
-    return count_potentials([row["text"] for row in sample.select("text").toLocalIterator()])
+    """Potentials of all texts. Shapes have few signs, so there are far fewer of them than mentions."""
+    texts = documents.select("text").where(F.col("text").rlike("[0-9@]"))
+    counted = texts.mapInArrow(_count, "what string, shape string, one int, two int, n long")
+    rows = counted.groupBy("what", "shape", "one", "two").agg(F.sum("n").alias("n")).collect()
+    return to_potentials({tuple(row)[:4]: row["n"] for row in rows})
 
 
 def personal_data(documents: DataFrame) -> DataFrame:
@@ -244,8 +265,8 @@ def personal_data(documents: DataFrame) -> DataFrame:
 
     ``documents`` has ``doc_id`` and ``text``; further columns are ignored. Returns one row per input row: ``doc_id`` and
     ``spans``, an array of ``kind``, ``start`` and ``end`` (code points, end exclusive) and ``certain``, ordered by start
-    and kind. Null and empty texts have no spans; an empty table gives no rows. The potentials come from the 2,000
-    documents whose hashed ids are smallest.
+    and kind. Null and empty texts have no spans; an empty table gives no rows. The potentials come from
+    all texts.
     """
     rows = documents.select("doc_id", "text")
     find = partial(_find, potentials=_learn_potentials(rows))
