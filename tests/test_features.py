@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import Row
 
 from cardlens.operators.derived import zscore
-from cardlens.plans.features import build_features, build_model_features
+from cardlens.operators.entity_stats import attach, client_spending_stats
+from cardlens.plans.features import MODEL_COLUMNS, build_features, build_model_features, model_features
+from cardlens.plans.modeling import MODEL_INPUTS, model_rows
 
 # Eight made-up payments: a day boundary, a refund, a thousands comma, junk
 # money text and one row each without client or merchant.
@@ -100,3 +102,23 @@ def test_zscore_of_amounts_of_any_size(spark, values):
     deviation = statistics.stdev(known) if len(known) > 1 else 0
     want = [(v - statistics.mean(known)) / deviation if v is not None and deviation else None for v in values]
     assert got == [w if w is None else pytest.approx(w, rel=1e-6, abs=1e-6) for w in want]
+
+
+def test_small_statistics_do_not_move_the_rows(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        rows = spark.range(50).selectExpr("id % 5 as client_id_x", "id * 1.0D as amount")
+        told = attach(rows, client_spending_stats(rows), "client_id_x")
+        plan = told._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+        assert told.count() == 50
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_model_rows_equal_the_model_features(spark, sf0001, tmp_path):
+    rows = model_rows(spark, sf0001, str(tmp_path))
+    assert set(rows.columns) == {*MODEL_INPUTS, *MODEL_COLUMNS}
+    expected = model_features(spark, sf0001).select(*rows.columns)
+    assert rows.exceptAll(expected).count() == 0 == expected.exceptAll(rows).count()
