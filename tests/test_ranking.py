@@ -43,3 +43,15 @@ def test_positions_do_not_depend_on_input_partitioning(spark):
     a = {r["id"]: r["position"] for r in global_positions(df.repartition(3), [F.col("v"), F.col("id")]).collect()}
     b = {r["id"]: r["position"] for r in global_positions(df.repartition(11), [F.col("v"), F.col("id")], partitions=4).collect()}
     assert a == b
+
+
+def test_grouped_positions_leave_the_rows_of_large_groups_spread_out(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        df = spark.range(400).selectExpr("id % 2 as g", "id")
+        ranked = global_positions(df, [F.col("g"), F.col("id")], out="p", group=["g"], partitions=8)
+        assert "hashpartitioning(g" not in ranked._jdf.queryExecution().executedPlan().toString()
+        assert {(r["id"], r["p"]) for r in ranked.collect()} == {(i, i // 2) for i in range(400)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
