@@ -4,10 +4,11 @@ import statistics
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from cardlens.operators.derived import zscore
 from cardlens.operators.entity_stats import attach, client_spending_stats
-from cardlens.plans.features import MODEL_COLUMNS, build_features, build_model_features, model_features
+from cardlens.plans.features import MODEL_COLUMNS, build_features, build_model_features, model_features, profile_numbers, profile_rows
 from cardlens.plans.modeling import MODEL_INPUTS, model_rows
 
 # Eight made-up payments: a day boundary, a refund, a thousands comma, junk
@@ -122,3 +123,12 @@ def test_model_rows_equal_the_model_features(spark, sf0001, tmp_path):
     assert set(rows.columns) == {*MODEL_INPUTS, *MODEL_COLUMNS}
     expected = model_features(spark, sf0001).select(*rows.columns)
     assert rows.exceptAll(expected).count() == 0 == expected.exceptAll(rows).count()
+
+
+def test_profile_numbers_parse_the_payments_once(spark, sf0001):
+    numbers = profile_numbers(spark, sf0001)
+    assert not [name for name in numbers.inputFiles() if "card_payments" in name]
+    # Means may differ in their last bits, as the order of sums is not fixed.
+    columns = [F.round(c, 6).alias(c) if kind == "double" else c for c, kind in numbers.dtypes]
+    expected = profile_rows(spark, sf0001).select(*columns)
+    assert numbers.select(*columns).exceptAll(expected).count() == 0 == expected.exceptAll(numbers.select(*columns)).count()
