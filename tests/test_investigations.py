@@ -50,3 +50,17 @@ def test_fraud_counts_up_to_thirty_days_later(spark):
     got = jobs.exposed_merchants(spark.createDataFrame(rows, "card_id long, merchant_id long, date timestamp_ntz, is_fraud int")).collect()
     assert {r.merchant_id: r.n_followed for r in got} == {-1: 0, 0: 0, 1: 1, 24: 1, 719: 1, 720: 1, 721: 0, 800: 0}
     assert sum(r.lift * r.n_exposures for r in got) / sum(r.n_exposures for r in got) == pytest.approx(1)
+
+
+def test_payments_delivered_once_are_neither_moved_nor_sorted(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        rows = spark.range(60).selectExpr("nullif(id % 50, 7) as id_x", "string(100 + id) as timestamp")
+        current = current_versions(rows)
+        once = current._jdf.queryExecution().executedPlan().toString().split("SortAggregate")[0]
+        assert "LeftAnti" in once and "SortMergeJoin" not in once
+        found = {(r.id_x, r.timestamp, r.n_records) for r in current.collect()}
+        assert found == {(None if i == 7 else i, str(i + 150 if i < 10 else i + 100), 2 if i < 10 else 1) for i in range(50)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
