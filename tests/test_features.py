@@ -132,3 +132,9 @@ def test_profile_numbers_parse_the_payments_once(spark, sf0001):
     columns = [F.round(c, 6).alias(c) if kind == "double" else c for c, kind in numbers.dtypes]
     expected = profile_rows(spark, sf0001).select(*columns)
     assert numbers.select(*columns).exceptAll(expected).count() == 0 == expected.exceptAll(numbers.select(*columns)).count()
+
+
+def test_zscore_sums_without_decimals(spark):
+    """Decimals of this size are summed one object at a time, several times slower than whole numbers."""
+    plan = zscore(spark.createDataFrame([(1.0,), (2.0,)], "amount double"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "floor" in plan.lower() and "decimal" not in plan.lower()
