@@ -138,3 +138,9 @@ def test_zscore_sums_without_decimals(spark):
     """Decimals of this size are summed one object at a time, several times slower than whole numbers."""
     plan = zscore(spark.createDataFrame([(1.0,), (2.0,)], "amount double"))._jdf.queryExecution().optimizedPlan().toString()
     assert "floor" in plan.lower() and "decimal" not in plan.lower()
+
+
+def test_profile_numbers_are_joined_to_labels_before_the_features(spark, sf0001):
+    numbers = profile_numbers(spark, sf0001)
+    assert numbers.columns[-1] == "target" and 0 < numbers.where("target is not null").count() < numbers.count()
+    assert not any("fraud_labels" in file for file in numbers.inputFiles())
