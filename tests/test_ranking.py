@@ -55,3 +55,9 @@ def test_grouped_positions_leave_the_rows_of_large_groups_spread_out(spark):
         assert {(r["id"], r["p"]) for r in ranked.collect()} == {(i, i // 2) for i in range(400)}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_few_rows_are_stored_in_one_file(spark):
+    ranked = global_positions(spark.range(100).repartition(5), [F.col("id")])
+    assert [row["position"] for row in ranked.orderBy("id").collect()] == list(range(100))
+    assert len(ranked.inputFiles()) == 1
